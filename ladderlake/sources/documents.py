@@ -40,11 +40,13 @@ def identity_answers(identity_docs: DataFrame) -> DataFrame:
     return identity_docs.withColumn("identity_doc", doc)
 
 
-IDENTITY_RESULT = F.struct(
-    F.col("identity_doc.puuid").alias("puuid"),
-    F.col("identity_doc.summonerLevel").alias("summonerLevel"),
-    F.col("identity_doc.name").alias("identity_name"),
-)
+def identity_result() -> Column:
+    """The identity fields the roster keeps, as one struct so they are chosen together."""
+    return F.struct(
+        F.col("identity_doc.puuid").alias("puuid"),
+        F.col("identity_doc.summonerLevel").alias("summonerLevel"),
+        F.col("identity_doc.name").alias("identity_name"),
+    )
 
 
 def decode_matches(match_docs: DataFrame) -> DataFrame:
