@@ -274,3 +274,139 @@ def load_counts(entries: DataFrame, enriched: DataFrame, histories: DataFrame) -
     }
     one = entries.sparkSession.range(1)
     return one.select(*[frame.scalar().cast("bigint").alias(name) for name, frame in figures.items()])
+
+
+# --- jobs that write ---------------------------------------------------------------------------
+
+
+@dataclass
+class RosterLoadResult:
+    rows: DataFrame
+    report: DataFrame
+    appended: bool
+
+
+def run_roster_load(
+    ladder_docs: DataFrame,
+    identity_docs: DataFrame,
+    league: str,
+    queue: str,
+    as_of: dt.datetime,
+    roster_table: str,
+) -> RosterLoadResult:
+    """The daily roster load: append the stamped snapshot to ``roster_table``
+    (partitioned by day) unless that (league, queue, stamp) is already there.
+
+    Returns the snapshot's rows as stored, a one-row report of ladder size and
+    resolved players, and whether anything was appended.
+    """
+    from ladderlake.sources.tables import append_snapshot_once, read_roster_table
+
+    spark = ladder_docs.sparkSession
+    entries = ladder_entries(newest_ladder(ladder_docs, league, queue, as_of))
+    enriched = enrich_identity(entries, identity_docs, as_of)
+    batch = schemas.enforce_declared_types(
+        roster_transform(enriched, as_of, league, queue).select(*schemas.ROSTER_COLUMNS), schemas.DECLARED_ROSTER_TYPES
+    )
+    appended = append_snapshot_once(spark, batch, roster_table) > 0
+    stored = read_roster_table(spark, roster_table).where(
+        (F.col("leauge") == league) & (F.col("queue") == queue) & (F.col("retriveTime") == ntz(as_of))
+    )
+    report = spark.range(1).select(
+        entries.agg(F.count(F.lit(1))).scalar().alias("ladder_entries"),
+        enriched.agg(F.count(F.lit(1))).scalar().alias("resolved_players"),
+    )
+    return RosterLoadResult(stored.select(*schemas.ROSTER_COLUMNS), report, appended)
+
+
+@dataclass
+class MatchLoadResult:
+    rows: DataFrame
+    rejects: DataFrame
+    report: DataFrame
+
+
+def store_histories(histories: DataFrame, history_store: str, as_of: dt.datetime) -> None:
+    """Store complete histories only, one document per request key (a JSON array of ids)."""
+    from ladderlake.functions.keys import history_key
+    from ladderlake.sources.lake import write_documents
+
+    complete = histories.where(F.col("complete"))
+    write_documents(
+        complete.select(
+            history_key("puuid", "match_type", "start_time", "end_time").alias("key"),
+            F.to_json("match_ids").alias("payload"),
+            ntz(as_of).alias("fetched_at"),
+        ),
+        history_store,
+    )
+
+
+def run_match_load(
+    history_pages: DataFrame,
+    match_docs: DataFrame,
+    as_of: dt.datetime,
+    raw_table: str,
+    history_store: str,
+    rejects_table: str,
+    window: tuple[int, int] | None = None,
+    page_size: int | None = None,
+    service=None,
+    match_store: str | None = None,
+    strict: bool = False,
+) -> MatchLoadResult:
+    """The match load: complete histories stored, shared ids removed, documents
+    looked up (and, with ``service`` and ``match_store``, only the missing ones
+    fetched and stored), participant rows appended to ``raw_table`` by hour and
+    clustered on lane and champion; rejected documents written whole to
+    ``rejects_table``. ``strict`` raises instead of writing rejects.
+
+    Rows already in ``raw_table`` for this ``as_of`` are not appended again, so
+    re-running a stopped load converges to the state of one uninterrupted run.
+    """
+    from ladderlake.functions.keys import match_key
+    from ladderlake.sources.lake import materialize, read_through
+    from ladderlake.sources.tables import append_by_hour_clustered, read_match_table
+
+    spark = history_pages.sparkSession
+    load = match_load(history_pages, match_docs, as_of, window, page_size)
+    store_histories(load.histories, history_store, as_of)
+    docs = match_docs.join(load.match_ids, "match_id", "left_semi")
+    if service is not None and match_store is not None:
+        missing = load.match_ids.join(successful(docs).select("match_id"), "match_id", "left_anti")
+        fetched = read_through(spark, missing, match_key("match_id"), match_store, service, as_of)
+        docs = docs.unionByName(
+            fetched.select(
+                F.lit(None).cast("bigint").alias("doc_id"),
+                "match_id",
+                "status",
+                ntz(as_of).alias("fetched_at"),
+                "payload",
+            )
+        )
+    rows = participant_rows(docs, as_of)
+    rejects = match_rejects(docs)
+    rows = materialize(spark, rows, "match-rows")
+    rejected = materialize(spark, rejects, "match-rejects")
+    if strict and rejected.limit(1).count():
+        raise RejectedDocuments("some match documents cannot become participant rows")
+    rejected.write.mode("append").parquet(rejects_table)
+    try:
+        already = read_match_table(spark, raw_table).where(F.col("retrieve_time") == ntz(as_of)).select(*schemas.MATCH_KEY)
+        new_rows = rows.join(already, schemas.MATCH_KEY, "left_anti")
+        new_rows.limit(1).count()
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        new_rows = rows
+    append_by_hour_clustered(new_rows, raw_table)
+    stored = read_match_table(spark, raw_table).where(F.col("retrieve_time") == ntz(as_of)).join(
+        load.match_ids, "match_id", "left_semi"
+    )
+    complete = load.histories.where(F.col("complete"))
+    report = spark.range(1).select(
+        complete.agg(F.coalesce(F.sum(F.size("match_ids")), F.lit(0))).scalar().cast("bigint").alias("history_ids"),
+        complete.agg(F.count(F.lit(1))).scalar().alias("players_with_history"),
+        load.match_ids.agg(F.count(F.lit(1))).scalar().alias("distinct_matches"),
+    )
+    return MatchLoadResult(stored.select(*schemas.RAW_MATCH_COLUMNS), rejected, report)

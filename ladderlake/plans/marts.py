@@ -203,3 +203,23 @@ def game_statistics(clean: DataFrame) -> DataFrame:
     lane row of the hour, so it must not be summed across lanes.
     """
     return hourly_sorted(hourly_join(hourly_lane_averages(clean), games_per_hour(clean)))
+
+
+# --- rebuild -----------------------------------------------------------------------------------
+
+def build_marts(raw: DataFrame, roster: DataFrame, root: str) -> dict[str, str]:
+    """Rebuild the three marts under ``root`` in dependency order, each replaced whole.
+
+    The clean match mart is written first (partitioned by hour of game start)
+    and read back, so profiles and statistics start from the stored table
+    instead of repeating the dedup shuffle of the raw facts.
+    """
+    from ladderlake.sources.tables import MART_MATCH_TABLE_SCHEMA, overwrite_by_hour
+
+    spark = raw.sparkSession
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in ("matches", "players", "game_statistics")}
+    overwrite_by_hour(clean_matches(raw), paths["matches"])
+    clean = spark.read.schema(MART_MATCH_TABLE_SCHEMA).parquet(paths["matches"]).drop("start_hour")
+    player_profiles(roster, clean).write.mode("overwrite").parquet(paths["players"])
+    game_statistics(clean).coalesce(1).write.mode("overwrite").parquet(paths["game_statistics"])
+    return paths

@@ -22,7 +22,9 @@ from ladderlake import operators as ops
 from ladderlake import schemas
 from ladderlake.functions.measures import creep_score, duration_minutes
 from ladderlake.plans import ingest, marts
-from ladderlake.session import configure
+from ladderlake.session import configure, new_folder
+from ladderlake.sources import lake as store
+from ladderlake.sources import tables as layout
 from ladderlake.sources import folder as tables
 from ladderlake.sources.documents import decode_matches, flatten_participants as flatten, ladder_entries
 
@@ -392,3 +394,89 @@ def approx_distinct_matches(spark: SparkSession, folder: str) -> DataFrame:
         F.approx_count_distinct("match_id", 0.01).cast("bigint").alias("approx_matches"),
         F.approx_count_distinct("summoner_puuid", 0.01).cast("bigint").alias("approx_players"),
     )
+
+
+# --- tables on shared storage ------------------------------------------------------------------
+
+
+
+def append_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster rows appended to a fresh day-partitioned table, read back."""
+    configure(spark)
+    path = new_folder(spark, "roster-by-day")
+    layout.append_by_day(tables.roster_snapshots(spark, folder), path)
+    return layout.read_roster_table(spark, path)
+
+
+def append_by_hour_clustered(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw match rows appended to a fresh hour-partitioned, lane/champion-clustered table, read back."""
+    path = new_folder(spark, "matches-by-hour")
+    layout.append_by_hour_clustered(_raw(spark, folder), path)
+    return layout.read_match_table(spark, path)
+
+
+def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean match mart rebuilt in full (overwrite, partitioned by hour), read back."""
+    path = new_folder(spark, "mart-matches")
+    layout.overwrite_by_hour(_clean(spark, folder), path)
+    return spark.read.schema(layout.MART_MATCH_TABLE_SCHEMA).parquet(path).drop(layout.HOUR_COLUMN)
+
+
+def lake_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Status-200 match payloads appended to a fresh document store, read back."""
+    configure(spark)
+    path = new_folder(spark, "match-store")
+    docs = ops.successful(tables.match_docs(spark, folder))
+    store.write_documents(docs.select(fn.match_key("match_id").alias("key"), "payload", "fetched_at"), path)
+    return store.read_documents(spark, path)
+
+
+def ingest_players(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily CHALLENGER roster load into a fresh roster table; the stored snapshot."""
+    configure(spark)
+    path = new_folder(spark, "raw-players")
+    result = ingest.run_roster_load(
+        tables.ladder_docs(spark, folder), tables.identity_docs(spark, folder), LEAGUE, QUEUE, RUN_AS_OF, path
+    )
+    return result.rows
+
+
+def _match_load(spark: SparkSession, folder: str, window=None, page_size=None) -> DataFrame:
+    configure(spark)
+    root = new_folder(spark, "match-load")
+    result = ingest.run_match_load(
+        tables.history_pages(spark, folder),
+        tables.match_docs(spark, folder),
+        MATCH_LOAD_AS_OF,
+        raw_table=f"{root}/raw_matches",
+        history_store=f"{root}/history_store",
+        rejects_table=f"{root}/match_rejects",
+        window=window,
+        page_size=page_size,
+    )
+    return result.rows
+
+
+def ingest_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The match load over every stored history request; the appended participant rows."""
+    return _match_load(spark, folder)
+
+
+def backfill_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The match load for the explicit day-21 backfill window; the appended participant rows."""
+    return _match_load(spark, folder, window=BACKFILL_WINDOW)
+
+
+def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the three marts in a fresh folder; one row per mart with its stored row count."""
+    configure(spark)
+    root = new_folder(spark, "marts")
+    paths = marts.build_marts(tables.raw_matches(spark, folder), tables.roster_snapshots(spark, folder), root)
+    counts = [
+        spark.read.parquet(p).select(F.lit(name).alias("mart"), F.count(F.lit(1)).alias("rows"))
+        for name, p in paths.items()
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

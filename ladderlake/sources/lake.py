@@ -141,3 +141,79 @@ def read_through(
     good = answers.where(F.col("status") == 200)
     write_documents(good.select("key", "payload", ntz(as_of).alias("fetched_at")), store_path)
     return result
+
+
+IDENTITY_STORE_SCHEMA = StructType(
+    [
+        StructField("key", StringType(), True),
+        StructField("lookup_by", StringType(), True),
+        StructField("lookup_value", StringType(), True),
+        StructField("payload", StringType(), True),
+        StructField("fetched_at", schemas.TS, True),
+    ]
+)
+
+
+def identity_read_through(
+    spark: SparkSession,
+    pairs: DataFrame,
+    store_path: str,
+    service,
+    as_of: dt.datetime,
+) -> DataFrame:
+    """Per (summonerName, summonerId): a stored identity found by name, else by id
+    ('stored'); otherwise the service is asked by name and, only if that fails,
+    by id ('fetched', stored under the pair's key with the lookup that hit);
+    'failed' when both fail, with nothing stored.
+
+    Returns ``summonerName, summonerId, source, status, payload``. Each round of
+    service answers is written once before it is used.
+    """
+    from ladderlake.functions.keys import player_key
+    from ladderlake.operators.lookup import fallback_lookup
+
+    store = read_documents(spark, store_path, IDENTITY_STORE_SCHEMA)
+    newest = latest_per_key(store, ["lookup_by", "lookup_value"], "fetched_at", [F.col("payload").asc_nulls_last()])
+    found = fallback_lookup(pairs, "summonerName", "summonerId", newest, F.struct(F.col("payload").alias("payload")))
+    hits = found.where(F.col("identity").isNotNull()).select(
+        "summonerName",
+        "summonerId",
+        F.lit("stored").alias("source"),
+        F.lit(200).cast("bigint").alias("status"),
+        F.col("identity.payload").alias("payload"),
+    )
+    misses = found.where(F.col("identity").isNull()).select("summonerName", "summonerId")
+    by_name = materialize(
+        spark,
+        service.answer(misses.withColumns({"lookup_by": F.lit("name"), "lookup_value": F.col("summonerName")})),
+        "identity-by-name",
+    )
+    retry = by_name.where(F.col("status") != 200).select("summonerName", "summonerId")
+    by_id = materialize(
+        spark,
+        service.answer(retry.withColumns({"lookup_by": F.lit("id"), "lookup_value": F.col("summonerId")})),
+        "identity-by-id",
+    )
+    answered = by_name.where(F.col("status") == 200).unionByName(by_id)
+    result = materialize(
+        spark,
+        hits.unionByName(
+            answered.select(
+                "summonerName",
+                "summonerId",
+                F.when(F.col("status") == 200, F.lit("fetched")).otherwise(F.lit("failed")).alias("source"),
+                "status",
+                F.when(F.col("status") == 200, F.col("payload")).alias("payload"),
+            )
+        ),
+        "identity-read-through",
+    )
+    good = answered.where(F.col("status") == 200).select(
+        player_key("summonerName", "summonerId").alias("key"),
+        "lookup_by",
+        "lookup_value",
+        "payload",
+        ntz(as_of).alias("fetched_at"),
+    )
+    good.write.mode("append").parquet(store_path)
+    return result

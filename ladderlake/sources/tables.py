@@ -114,3 +114,65 @@ def read_raw_matches(spark: SparkSession, path: str, start: dt.datetime | None =
     if end is not None:
         df = df.where(F.col("game_start_time") < ntz(end))
     return df
+
+
+def append_snapshot_once(spark: SparkSession, batch: DataFrame, path: str, partitions: int | None = None) -> int:
+    """Append a roster batch unless rows for its (leauge, queue, retriveTime) are already stored.
+
+    The check is per triple, so a batch is appended whole or not at all; a
+    restarted load whose snapshot already landed appends nothing. Only the
+    partitions of the batch's days are read for the check. Returns the number
+    of triples appended.
+    """
+    keys = batch.select(*schemas.SNAPSHOT_KEY).distinct()
+    try:
+        existing = read_roster_table(spark, path)
+        days = keys.select(day_bucket("retriveTime").alias(DAY_COLUMN)).distinct()
+        stored = existing.join(days, DAY_COLUMN, "left_semi").select(*schemas.SNAPSHOT_KEY).distinct()
+        new_keys = keys.join(stored, schemas.SNAPSHOT_KEY, "left_anti")
+        n_new = new_keys.count()
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        new_keys, n_new = keys, keys.count()
+    if n_new:
+        append_by_day(batch.join(new_keys, schemas.SNAPSHOT_KEY, "left_semi"), path, partitions)
+    return n_new
+
+
+def merge_clean_matches(spark: SparkSession, path: str, batch: DataFrame, scratch: str, partitions: int | None = None) -> None:
+    """Upsert newly loaded raw rows into the hour-partitioned clean match table at ``path``.
+
+    The table holds the clean rows with their ``retrieve_time``. Per (player,
+    match), the kept row is the one a full rebuild would keep: blank lanes are
+    dropped from the batch first and the newest load wins, ties broken by the
+    other columns. Only the hour partitions touched by the batch, or holding an
+    older copy of one of its keys, are read and rewritten (dynamic partition
+    overwrite); the rest of the table is left as it is. The merged partitions
+    are staged in ``scratch`` first because a table cannot be overwritten while
+    the same job reads it.
+    """
+    from ladderlake.plans.marts import newest_load, valid_lane
+
+    incoming = valid_lane(batch.select(*schemas.RAW_MATCH_COLUMNS)).withColumn(HOUR_COLUMN, hour_bucket("game_start_time"))
+    try:
+        table = read_match_table(spark, path)
+        table.limit(0).collect()
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        table = spark.createDataFrame([], MATCH_TABLE_SCHEMA)
+    batch_keys = incoming.select(*schemas.MATCH_KEY).distinct()
+    moved_from = table.select(*schemas.MATCH_KEY, HOUR_COLUMN).join(batch_keys, schemas.MATCH_KEY, "left_semi")
+    hours = incoming.select(HOUR_COLUMN).union(moved_from.select(HOUR_COLUMN)).distinct()
+    current = table.join(hours, HOUR_COLUMN, "left_semi")
+    merged = newest_load(current.drop(HOUR_COLUMN).unionByName(incoming.drop(HOUR_COLUMN)))
+    merged.write.mode("overwrite").parquet(scratch)
+    staged = spark.read.schema(schemas.RAW_MATCH_SCHEMA).parquet(scratch)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rows = staged.withColumn(HOUR_COLUMN, hour_bucket("game_start_time"))
+        _write_clustered(rows, path, "overwrite", HOUR_COLUMN, ["lane", "champion"], ["match_id", "summoner_puuid"], partitions)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
