@@ -57,10 +57,13 @@ def _sort_key(row):
 
 def assert_same(spark_df, con, sql: str, ordered: bool = False) -> int:
     """Spark rows equal the reference SQL's rows (as a multiset unless ``ordered``)."""
-    got_pdf = spark_df.toPandas()
-    want_pdf = con.execute(sql).df()
-    assert list(got_pdf.columns) == list(want_pdf.columns), (list(got_pdf.columns), list(want_pdf.columns))
-    got, want = rows_of(got_pdf), rows_of(want_pdf)
+    got_rows = spark_df.collect()
+    cur = con.execute(sql)
+    want_cols = [d[0] for d in cur.description]
+    want_rows = cur.fetchall()
+    assert list(spark_df.columns) == want_cols, (list(spark_df.columns), want_cols)
+    got = [tuple(_norm(v) for v in r) for r in got_rows]
+    want = [tuple(_norm(v) for v in r) for r in want_rows]
     if not ordered:
         got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     assert len(got) == len(want), (len(got), len(want))
