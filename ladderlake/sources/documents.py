@@ -53,9 +53,14 @@ def decode_matches(match_docs: DataFrame) -> DataFrame:
     """Match responses with ``well_formed`` (the body is a JSON object) and ``doc``,
     the body decoded with the declared match schema (NULL when not well formed)."""
     well_formed = is_json_object("payload")
-    return match_docs.withColumn("well_formed", well_formed).withColumn(
-        "doc", F.when(F.col("well_formed"), parse("payload", schemas.MATCH_PAYLOAD_SCHEMA))
+    decoded = F.struct(
+        well_formed.alias("well_formed"),
+        F.when(well_formed, parse("payload", schemas.MATCH_PAYLOAD_SCHEMA)).alias("doc"),
     )
+    # A one-element generator makes the decoded struct a real column: filters and
+    # projections that use ``doc`` many times then read it instead of each
+    # re-parsing the payload (the optimizer would otherwise inline the parse).
+    return match_docs.select("*", F.inline(F.array(decoded)))
 
 
 def complete_document() -> Column:
