@@ -422,3 +422,45 @@ TYPE_REPORT_SQL = "\nUNION ALL\n".join(
     f"count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM raw_matches"
     for c, t in _DECLARED
 )
+
+STREAMED_ROSTER_SQL = f"""
+WITH entries AS ({LADDER_ENTRIES_SQL}),
+ids AS (
+    SELECT lookup_by, lookup_value, fetched_at, lookup_id,
+           {_str('payload', '$.puuid')} AS puuid,
+           {_long('payload', '$.summonerLevel')} AS summonerLevel
+    FROM identity_docs WHERE status = 200
+),
+triples AS (SELECT DISTINCT fetched_at, summonerName, summonerId FROM entries),
+by_name AS (
+    SELECT * FROM (
+        SELECT t.*, i.puuid, i.summonerLevel,
+               row_number() OVER (PARTITION BY t.fetched_at, t.summonerName, t.summonerId
+                                  ORDER BY i.fetched_at DESC, i.lookup_id) AS rn
+        FROM triples t JOIN ids i
+          ON i.lookup_by = 'name' AND i.lookup_value = t.summonerName AND i.fetched_at <= t.fetched_at)
+    WHERE rn = 1
+),
+by_id AS (
+    SELECT * FROM (
+        SELECT t.*, i.puuid, i.summonerLevel,
+               row_number() OVER (PARTITION BY t.fetched_at, t.summonerName, t.summonerId
+                                  ORDER BY i.fetched_at DESC, i.lookup_id) AS rn
+        FROM triples t JOIN ids i
+          ON i.lookup_by = 'id' AND i.lookup_value = t.summonerId AND i.fetched_at <= t.fetched_at)
+    WHERE rn = 1
+),
+enriched AS (
+    SELECT e.*,
+           CASE WHEN n.rn IS NOT NULL THEN n.puuid ELSE d.puuid END AS summonerPuuid,
+           CASE WHEN n.rn IS NOT NULL THEN n.summonerLevel ELSE d.summonerLevel END AS summonerLevel
+    FROM entries e
+    LEFT JOIN by_name n ON n.fetched_at = e.fetched_at AND n.summonerName = e.summonerName AND n.summonerId = e.summonerId
+    LEFT JOIN by_id d ON d.fetched_at = e.fetched_at AND d.summonerName = e.summonerName AND d.summonerId = e.summonerId
+    WHERE n.rn IS NOT NULL OR d.rn IS NOT NULL
+)
+SELECT summonerId, summonerName, leaguePoints, wins, losses, summonerPuuid, summonerLevel,
+       CASE WHEN wins + losses <> 0 THEN CAST(wins AS DOUBLE) / (wins + losses) END AS winRate,
+       wins + losses AS totalGames, league AS leauge, queue, fetched_at AS retriveTime
+FROM enriched
+"""

@@ -40,3 +40,15 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference(spark, scale_dir, job, sql):
     assert_same(job(spark, scale_dir), duck(scale_dir), sql)
+
+
+def test_roster_stream_matches_reference(spark, scale_dir):
+    from ladderlake import streaming
+
+    assert_same(streaming.stream_roster_snapshots(spark, scale_dir), duck(scale_dir), q.STREAMED_ROSTER_SQL)
+
+
+def test_participant_stream_matches_reference(spark, scale_dir):
+    from ladderlake import streaming
+
+    assert_same(streaming.stream_match_facts(spark, scale_dir), duck(scale_dir), q.NEWEST_USABLE_FACTS_SQL)
