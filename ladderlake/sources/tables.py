@@ -140,7 +140,9 @@ def append_snapshot_once(spark: SparkSession, batch: DataFrame, path: str, parti
     return n_new
 
 
-def merge_clean_matches(spark: SparkSession, path: str, batch: DataFrame, scratch: str, partitions: int | None = None) -> None:
+def merge_clean_matches(
+    spark: SparkSession, path: str, batch: DataFrame, scratch: str, partitions: int | None = None
+) -> list[dt.datetime]:
     """Upsert newly loaded raw rows into the hour-partitioned clean match table at ``path``.
 
     The table holds the clean rows with their ``retrieve_time``. Per (player,
@@ -150,7 +152,8 @@ def merge_clean_matches(spark: SparkSession, path: str, batch: DataFrame, scratc
     older copy of one of its keys, are read and rewritten (dynamic partition
     overwrite); the rest of the table is left as it is. The merged partitions
     are staged in ``scratch`` first because a table cannot be overwritten while
-    the same job reads it.
+    the same job reads it. Returns the hour buckets that were rewritten (one
+    per hour the batch spans, so a short list).
     """
     from ladderlake.plans.marts import newest_load, valid_lane
 
@@ -165,7 +168,8 @@ def merge_clean_matches(spark: SparkSession, path: str, batch: DataFrame, scratc
     batch_keys = incoming.select(*schemas.MATCH_KEY).distinct()
     moved_from = table.select(*schemas.MATCH_KEY, HOUR_COLUMN).join(batch_keys, schemas.MATCH_KEY, "left_semi")
     hours = incoming.select(HOUR_COLUMN).union(moved_from.select(HOUR_COLUMN)).distinct()
-    current = table.join(hours, HOUR_COLUMN, "left_semi")
+    touched = sorted(r[0] for r in hours.collect())
+    current = table.where(F.col(HOUR_COLUMN).isin(touched)) if touched else table.limit(0)
     merged = newest_load(current.drop(HOUR_COLUMN).unionByName(incoming.drop(HOUR_COLUMN)))
     merged.write.mode("overwrite").parquet(scratch)
     staged = spark.read.schema(schemas.RAW_MATCH_SCHEMA).parquet(scratch)
@@ -176,3 +180,4 @@ def merge_clean_matches(spark: SparkSession, path: str, batch: DataFrame, scratc
         _write_clustered(rows, path, "overwrite", HOUR_COLUMN, ["lane", "champion"], ["match_id", "summoner_puuid"], partitions)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return touched

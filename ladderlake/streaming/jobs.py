@@ -32,7 +32,7 @@ def stream_hourly_statistics(spark: SparkSession, folder: str) -> DataFrame:
     root = new_folder(spark, "stream-hourly")
     raw = sinks.read_table_stream(spark, folder, "raw_matches", schemas.RAW_MATCH_SCHEMA)
     sinks._run(sinks.hourly_statistics_stream(raw, f"{root}/table", f"{root}/stats", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/stats").orderBy("game_start_hour", "lane")
+    return spark.read.parquet(f"{root}/stats/statistics").orderBy("game_start_hour", "lane")
 
 
 def stream_match_facts(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,20 +30,20 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def clean_matches_stream(raw_stream: DataFrame, table: str, checkpoint: str, stats_table: str | None = None) -> StreamingQuery:
+def clean_matches_stream(raw_stream: DataFrame, table: str, checkpoint: str, stats_root: str | None = None) -> StreamingQuery:
     """Merge each batch of raw match rows into the clean match table at ``table``.
 
     Late rows are never dropped; an older load never replaces a newer one,
     because each batch goes through the same newest-wins merge as a rebuild.
-    With ``stats_table`` the hourly statistics are rewritten after every batch.
+    With ``stats_root`` the hourly statistics are brought up to date after every
+    batch from the hour partitions the merge rewrote (see ``refresh_hourly_statistics``).
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        layout.merge_clean_matches(spark, table, batch, new_folder(spark, f"merge-{epoch}"))
-        if stats_table is not None:
-            clean = layout.read_match_table(spark, table).select(*schemas.MATCH_FACT_COLUMNS)
-            marts.game_statistics(clean).coalesce(1).write.mode("overwrite").parquet(stats_table)
+        touched = layout.merge_clean_matches(spark, table, batch, new_folder(spark, f"merge-{epoch}"))
+        if stats_root is not None:
+            refresh_hourly_statistics(spark, table, touched, stats_root)
 
     return (
         raw_stream.writeStream.foreachBatch(apply)
@@ -53,9 +53,89 @@ def clean_matches_stream(raw_stream: DataFrame, table: str, checkpoint: str, sta
     )
 
 
-def hourly_statistics_stream(raw_stream: DataFrame, table: str, stats_table: str, checkpoint: str) -> StreamingQuery:
-    """Keep the clean table and, after every batch, the complete hourly statistics table."""
-    return clean_matches_stream(raw_stream, table, checkpoint, stats_table)
+def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.write.mode("overwrite").partitionBy(column).parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+HOUR_SUMS_SCHEMA = (
+    "lane STRING, n_kills BIGINT, s_kills BIGINT, n_deaths BIGINT, s_deaths BIGINT, n_assists BIGINT, "
+    "s_assists BIGINT, n_len BIGINT, s_len DOUBLE, n_cs BIGINT, s_cs DOUBLE, n_gold BIGINT, s_gold DOUBLE, "
+    "n_dmg BIGINT, s_dmg DOUBLE, start_hour TIMESTAMP_NTZ"
+)
+MATCH_STARTS_SCHEMA = "match_id STRING, last_start TIMESTAMP_NTZ, start_hour TIMESTAMP_NTZ"
+
+
+def refresh_hourly_statistics(spark: SparkSession, table: str, touched: list, stats_root: str) -> None:
+    """Bring the hourly statistics up to date after a merge rewrote ``touched`` hour partitions.
+
+    Two small tables partitioned by hour bucket hold per-(hour bucket, lane)
+    sums and counts and per-(hour bucket, match) latest start times. Only the
+    touched buckets are re-aggregated from the clean table (a partition-pruned
+    scan), so the cost of a batch follows the batch, not the table. Re-running
+    a batch recomputes the same buckets, so a replay leaves the same result.
+    The complete statistics table is then rebuilt from the sums (at most one
+    row per hour bucket and lane) and the per-match start times.
+    """
+    from ladderlake.functions.measures import per_minute
+    from ladderlake.functions.time import hour_of_day
+
+    if touched:
+        part = layout.read_match_table(spark, table).where(F.col(layout.HOUR_COLUMN).isin(touched))
+        rates = {
+            "cs": per_minute("cs", "duration_min"),
+            "gold": per_minute("gold", "duration_min"),
+            "dmg": per_minute("damage_dealt", "duration_min"),
+        }
+        sums = part.groupBy(layout.HOUR_COLUMN, "lane").agg(
+            F.count("kills").alias("n_kills"),
+            F.sum("kills").alias("s_kills"),
+            F.count("deaths").alias("n_deaths"),
+            F.sum("deaths").alias("s_deaths"),
+            F.count("assits").alias("n_assists"),
+            F.sum("assits").alias("s_assists"),
+            F.count("duration_min").alias("n_len"),
+            F.sum("duration_min").alias("s_len"),
+            *[agg for k, c in rates.items() for agg in (F.count(c).alias(f"n_{k}"), F.sum(c).alias(f"s_{k}"))],
+        )
+        _overwrite_partitions(sums.select(*[f.split()[0] for f in HOUR_SUMS_SCHEMA.split(", ")]), f"{stats_root}/hour_sums", layout.HOUR_COLUMN)
+        starts = part.groupBy(layout.HOUR_COLUMN, "match_id").agg(F.max("game_start_time").alias("last_start"))
+        _overwrite_partitions(starts.select("match_id", "last_start", layout.HOUR_COLUMN), f"{stats_root}/match_starts", layout.HOUR_COLUMN)
+    sums = spark.read.schema(HOUR_SUMS_SCHEMA).parquet(f"{stats_root}/hour_sums")
+    averages = sums.groupBy(hour_of_day(layout.HOUR_COLUMN).alias("game_start_hour"), "lane").agg(
+        *[
+            F.try_divide(F.sum(f"s_{k}").cast("double"), F.sum(f"n_{k}")).alias(name)
+            for k, name in (
+                ("kills", "avg_kills"),
+                ("deaths", "avg_deaths"),
+                ("assists", "avg_assists"),
+                ("len", "avg_game_length"),
+                ("cs", "avg_cs_min"),
+                ("gold", "avg_gold_min"),
+                ("dmg", "avg_dmg_min"),
+            )
+        ]
+    )
+    starts = spark.read.schema(MATCH_STARTS_SCHEMA).parquet(f"{stats_root}/match_starts")
+    per_hour = (
+        starts.groupBy("match_id")
+        .agg(hour_of_day(F.max("last_start")).alias("game_start_hour"))
+        .groupBy("game_start_hour")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("games_played"))
+    )
+    stats = marts.hourly_sorted(marts.hourly_join(averages, per_hour))
+    stats.coalesce(1).write.mode("overwrite").parquet(f"{stats_root}/statistics")
+
+
+def hourly_statistics_stream(raw_stream: DataFrame, table: str, stats_root: str, checkpoint: str) -> StreamingQuery:
+    """Keep the clean table and, after every batch, the complete hourly statistics at
+    ``{stats_root}/statistics``."""
+    return clean_matches_stream(raw_stream, table, checkpoint, stats_root)
 
 
 DOC_TABLE_SCHEMA = "doc_id BIGINT, match_id STRING, status BIGINT, fetched_at TIMESTAMP_NTZ, payload STRING, bucket INT"

@@ -67,7 +67,7 @@ def test_hourly_stream_matches_batch(spark, small):
         "recursiveFileLookup", "true"
     ).option("pathGlobFilter", "*.parquet").parquet(f"{root}")
     sinks._run(sinks.hourly_statistics_stream(stream, f"{root}-t/table", f"{root}-t/stats", f"{root}-t/checkpoint"))
-    got = spark.read.parquet(f"{root}-t/stats")
+    got = spark.read.parquet(f"{root}-t/stats/statistics")
     want = marts.game_statistics(marts.clean_matches(raw))
     assert [rows_of_row(r) for r in sorted(got.collect())] == [rows_of_row(r) for r in sorted(want.collect())]
     assert len(stages) == 2
