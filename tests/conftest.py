@@ -29,7 +29,10 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(params=["sf0.001", "sf0.01", "odd"])
+SCALES = ["sf0.001", "sf0.01"] + (["odd"] if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) else [])
+
+
+@pytest.fixture(params=SCALES)
 def scale_dir(request):
     from frames import data_dir
 

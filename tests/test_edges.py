@@ -66,6 +66,7 @@ ENTRY_SCHEMA = "fetch_id BIGINT, league STRING, queue STRING, fetched_at TIMESTA
 
 
 def _identity(i, by, value, puuid, level, status=200, when=T):
+    """A made-up identity lookup response for the tests."""
     body = json.dumps({"id": "x", "puuid": puuid, "name": value, "summonerLevel": level}) if status == 200 else "{}"
     return (i, by, value, status, when, body)
 
@@ -125,6 +126,7 @@ def _match(mid, participants):
 
 
 def test_rejects_and_empty_participants(spark):
+    # Made-up responses for the test; "cut" is a deliberately truncated body.
     docs = spark.createDataFrame(
         [
             (1, "ok", 200, T, _match("ok", [_participant()])),
