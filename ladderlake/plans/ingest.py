@@ -370,6 +370,9 @@ def run_match_load(
 
     spark = history_pages.sparkSession
     load = match_load(history_pages, match_docs, as_of, window, page_size)
+    # The assembled histories feed the store, the id list and the report: write them once.
+    load.histories = materialize(spark, load.histories, "histories")
+    load.match_ids = distinct_ids(load.histories.where(F.col("complete")))
     store_histories(load.histories, history_store, as_of)
     docs = match_docs.join(load.match_ids, "match_id", "left_semi")
     if service is not None and match_store is not None:
