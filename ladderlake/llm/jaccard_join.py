@@ -146,13 +146,22 @@ def _named(sets: DataFrame, links: DataFrame | None) -> DataFrame:
     return sets.join(connected_components(links), "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
-def _leader_pairs(grouped: DataFrame, turn: int) -> DataFrame:
-    """Each node with the leader of every list it shares, where the two are not in one group yet."""
-    keys = grouped.select("node", "group", F.explode("leads").alias("lead"))
-    rank = F.struct(F.xxhash64(F.lit(turn), "group"), "group", "node")
+def _can_link(a: str, b: str, threshold: int):
+    """Whether two sets of these sizes could reach the threshold."""
+    return 100 * F.least(a, b) >= threshold * F.greatest(a, b)
+
+
+def _leader_pairs(grouped: DataFrame, turn: int, threshold: int) -> DataFrame:
+    """Each node with the leader of every list it shares, where the two are not in one group yet.
+
+    First the node that shares most of its shingles leads: of many edited copies,
+    the one nearest to their original. Later turns draw another group's node.
+    """
+    keys = grouped.select("node", "group", "common", "n_shingles", F.explode("leads").alias("lead"))
+    rank = F.struct(F.lit(0.0) if turn else -F.col("common"), F.xxhash64(F.lit(turn), "group"), "group", "node", "n_shingles")
     leaders = keys.groupBy("lead").agg(F.min(rank).alias("first"), F.min("group").alias("lo"), F.max("group").alias("hi"))
-    leaders = leaders.where("lo != hi").select("lead", F.col("first.node").alias("b"), F.col("first.group").alias("b_group"))
-    met = keys.join(leaders, "lead").where("group != b_group")
+    leaders = leaders.where("lo != hi").select("lead", F.col("first.node").alias("b"), F.col("first.group").alias("b_group"), F.col("first.n_shingles").alias("b_size"))
+    met = keys.join(leaders, "lead").where((F.col("group") != F.col("b_group")) & _can_link("n_shingles", "b_size", threshold))
     return met.select(F.col("node").alias("a"), "b").distinct()
 
 
@@ -165,10 +174,13 @@ def _occurrence_pairs(grouped: DataFrame, threshold: int) -> DataFrame:
     by_length = Window.partitionBy("node").orderBy("length", "shingle")
     usable = usable.select("*", F.count("*").over(Window.partitionBy("node")).alias("lists"), F.row_number().over(by_length).alias("place"))
     short = usable.where((F.col("lists") >= least) & (F.col("place") <= F.col("lists") - least + 1))
-    short = saved(short.select("shingle", "node", "group"), "short-lists")
-    other = short.select("shingle", F.col("node").alias("b"), F.col("group").alias("b_group"))
-    merged = short.join(other, "shingle").where((F.col("node") < F.col("b")) & (F.col("group") != F.col("b_group")))
-    return merged.select(F.col("node").alias("a"), "b").distinct()
+    short = short.select("shingle", "node", "group", "n_shingles", (F.col("lists") - F.col("place") + 1).alias("left"))
+    short = saved(short, "short-lists")
+    other = short.select("shingle", *[F.col(c).alias(f"b_{c}") for c in ("node", "group", "n_shingles", "left")])
+    # At the first list that both are in, the lists left to either bound their overlap.
+    overlap = (100 + threshold) * F.least("left", "b_left") >= threshold * (F.col("n_shingles") + F.col("b_n_shingles"))
+    merged = short.join(other, "shingle").where((F.col("node") < F.col("b_node")) & (F.col("group") != F.col("b_group")) & overlap)
+    return merged.select(F.col("node").alias("a"), F.col("b_node").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -188,13 +200,16 @@ def similar_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     sent = docs.mapInArrow(_postings(slice_count(docs)), "slice int, nodes array<long>, counts array<int>, values binary")
     shared = sent.groupBy("slice").applyInArrow(_shared, "node long, shared long").groupBy("node").agg(F.sum("shared").alias("shared"))
     likely = classes.join(shared, "node").where(100 * F.col("shared") >= threshold * F.col("n_shingles"))
+    likely = saved(likely, "likely-copies")
+    shared = likely.select("node", "shared").dropDuplicates(["node"])
     texts = docs.join(likely.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = texts.mapInArrow(_sets, "node long, n_shingles long, shingles array<long>, leads array<long>")
-    sets = saved(sets.where("n_shingles > 0").dropDuplicates(["node"]), "sets")
+    sets = sets.where("n_shingles > 0").dropDuplicates(["node"])
+    sets = saved(sets.join(shared, "node").withColumn("common", F.least(F.col("shared") / F.col("n_shingles"), F.lit(1.0))), "sets")
 
     links = None
     for turn in range(LEADER_ROUNDS):
-        found = _linked(_leader_pairs(_named(sets, links), turn), sets, threshold)
+        found = _linked(_leader_pairs(_named(sets, links), turn, threshold), sets, threshold)
         links = saved(found if links is None else links.unionByName(found), "links")
     pairs = _occurrence_pairs(_named(sets, links), threshold)
     links = links.unionByName(_linked(pairs, sets, threshold))
