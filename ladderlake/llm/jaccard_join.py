@@ -49,7 +49,8 @@ def _profiles(batches):
         for piece in pieces(batch):
             values, sizes = shingles(piece["text"], WORDS)
             node, check = set_names(values, sizes)
-            yield pa.RecordBatch.from_arrays([piece["doc_id"], pa.array(sizes, pa.int64()), pa.array(node), pa.array(check)], ["doc_id", "n_shingles", "node", "check"])
+            columns = [piece["doc_id"], piece["text_hash"], pa.array(sizes, pa.int64()), pa.array(node), pa.array(check)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "node", "check"])
 
 
 def _postings(slices: int):
@@ -183,18 +184,11 @@ def _occurrence_pairs(grouped: DataFrame, threshold: int) -> DataFrame:
     return merged.select(F.col("node").alias("a"), F.col("b_node").alias("b")).distinct()
 
 
-def similar_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """Groups of documents linked by shingle similarity of at least ``threshold`` percent.
-
-    ``docs`` needs ``doc_id`` (a whole number) and ``text``; other columns are
-    ignored. Returns one row per input row: ``doc_id``, ``n_shingles`` (the size
-    of the set) and ``component_id``, the least doc_id that links lead to.
-    A-Z count as a-z. A null or blank text has an empty set and links with
-    nothing: its component is its own doc_id. Rows that repeat a doc_id are
-    judged each by its own text. An empty table gives an empty result.
-    """
+def _groups(docs: DataFrame, threshold: int) -> DataFrame:
+    """Each row's ``doc_id``, ``text_hash``, ``n_shingles``, ``group`` (null without shingles) and ``component_id``."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiles = saved(docs.mapInArrow(_profiles, "doc_id long, n_shingles long, node long, check long"), "profiles")
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    profiles = saved(hashed.mapInArrow(_profiles, "doc_id long, text_hash long, n_shingles long, node long, check long"), "profiles")
     classes = profiles.where("n_shingles > 0").groupBy("node", "check", "n_shingles").agg(F.min("doc_id").alias("first"))
 
     sent = docs.mapInArrow(_postings(slice_count(docs)), "slice int, nodes array<long>, counts array<int>, values binary")
@@ -217,6 +211,37 @@ def similar_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     groups = connected_components(links).withColumnRenamed("component", "group")
     nodes = saved(classes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")), "nodes")
     least = nodes.groupBy("group").agg(F.min("first").alias("component_id"))
-    named = nodes.join(least, "group").select("node", "check", "n_shingles", "component_id")
+    named = nodes.join(least, "group").select("node", "check", "n_shingles", "group", "component_id")
     out = profiles.join(named, ["node", "check", "n_shingles"], "left")
-    return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return out.select("doc_id", "text_hash", "n_shingles", "group", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def similar_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """Groups of documents linked by shingle similarity of at least ``threshold`` percent.
+
+    ``docs`` needs ``doc_id`` (a whole number) and ``text``; other columns are
+    ignored. Returns one row per input row: ``doc_id``, ``n_shingles`` (the size
+    of the set) and ``component_id``, the least doc_id that links lead to.
+    A-Z count as a-z. A null or blank text has an empty set and links with
+    nothing: its component is its own doc_id. Rows that repeat a doc_id are
+    judged each by its own text. An empty table gives an empty result.
+    """
+    return _groups(docs, threshold).select("doc_id", "n_shingles", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group of ``similar_documents``, the row with the least doc_id.
+
+    Texts without words belong to no group and stay. Rows with the same doc_id
+    and text are one document.
+    """
+    groups = _groups(docs, threshold)
+    chosen = groups.where("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
+    chosen = chosen.select("row.*").unionByName(groups.where("group is null").select("doc_id", "text_hash"))
+    own = "text_hash"
+    while own in docs.columns:
+        own += "_"
+    chosen = chosen.select(F.coalesce("doc_id", F.lit(0)).alias(f"{own}id"), F.col("doc_id").isNull().alias(f"{own}none"), F.col("text_hash").alias(own))
+    keys = [f"{own}id", f"{own}none", own]
+    rows = docs.withColumns({keys[0]: F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), keys[1]: F.col("doc_id").isNull(), own: F.xxhash64("text")})
+    return rows.join(chosen.distinct(), keys, "left_semi").dropDuplicates(keys).select(docs.columns)

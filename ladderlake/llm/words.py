@@ -173,3 +173,11 @@ def shingles(texts: pa.Array, length: int, lower: bool = True) -> tuple[np.ndarr
     packed = packed[np.concatenate([[True], packed[1:] != packed[:-1]])] if len(packed) else packed
     sizes = np.bincount((packed >> np.uint64(52)).astype(np.int64), minlength=len(texts))
     return (packed & np.uint64((1 << 52) - 1)).astype(np.int64), sizes
+
+
+def stems(words: Words, length: int) -> np.ndarray:
+    """Hashes of the first ``length`` bytes of every word (the whole word if it is shorter), A-Z as a-z."""
+    sums = np.zeros(len(words.data) + 1, dtype=np.uint64)
+    np.cumsum(_CODES[True][words.data] * powers(_STEP, len(words.data)), out=sums[1:])
+    upto = np.minimum(words.starts + length, words.ends)
+    return mix((sums[upto] - sums[words.starts]) * powers(_BACK, len(words.data))[words.starts] + np.uint64(length))
