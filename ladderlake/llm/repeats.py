@@ -102,7 +102,8 @@ def _runs_to_look_up(length: int, block: int, slices: int, bits: int, hits):
                 words = split_words(piece["text"])
                 values, whole = runs(words, block)
                 at = (values % np.uint64(slices)).astype(np.int64)
-                hit = whole & found[at * bits + ((values // np.uint64(slices)).astype(np.uint32) % np.uint32(bits)).astype(np.int64)]
+                at = at * bits + ((values // np.uint64(slices)).astype(np.uint32) % np.uint32(bits)).astype(np.int64)
+                hit = whole & ((found[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).astype(bool)
                 values, whole = runs(words, length)
                 sums = np.concatenate([[0], np.cumsum(hit)])
                 upto = np.minimum(np.arange(len(hit)) + length - block + 1, len(hit))
@@ -214,9 +215,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     bits = HIT_BITS // slices // 8 * 8
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row"))
     sent = docs.select("text").mapInArrow(_blocks(block, slices), "slice int, indexed int, values binary")
-    found = np.zeros((slices, bits), dtype=bool)
+    found = np.zeros((slices, bits // 8), dtype=np.uint8)
     for k, hits in sent.groupBy("slice").applyInArrow(_hit_blocks(bits), "slice int, hits binary").toLocalIterator():
-        found[k] = np.unpackbits(np.frombuffer(hits, np.uint8)).view(bool)
+        found[k] = np.frombuffer(hits, np.uint8)
     hits = docs.sparkSession.sparkContext.broadcast(found.reshape(-1))
 
     near = docs.select("row", "text").mapInArrow(_runs_to_look_up(length, block, slices, bits, hits), "slice int, rows array<long>, counts array<int>, places binary, values binary")
