@@ -150,7 +150,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                 guests = batch.take(pa.array(leads))
                 yield guests.append_column("bucket", pa.array([after[b] for b in bucket[leads].tolist()], pa.int64())).append_column("guest", pa.array(np.ones(len(leads), dtype=bool)))
 
-    dealt = docs.mapInArrow(deal, "doc_id long, text string, at long, bucket long, guest boolean").repartition("bucket")
+    dealt = docs.mapInArrow(deal, "doc_id long, text string, at long, bucket long, guest boolean").repartition(n, "bucket")
     ordered = dealt.sortWithinPartitions("bucket", "guest", F.desc("at"), F.xxhash64("text"))
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return ordered.select("bucket", "guest", "doc_id", "text").mapInArrow(_compare, schema)
