@@ -16,41 +16,61 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.llm.words import pieces, split_words
+from ladderlake.llm.words import mix, pieces, split_words
 
 WORDS = 5
 THRESHOLD = 0.75
 RADIUS = 7  # bits of 64
 BLOCKS = 4
 ITEMS = 20_000  # compared at a time
-PART = 1 << 16  # words fingerprinted at a time
+PART = 1 << 13  # words fingerprinted at a time
+LONGEST = 1 << 14  # words of an item that are compared by fingerprint
+_ONES = np.uint64(0x0001000100010001)
 
 
-def fingerprints(hashes: np.ndarray, length: int, stride: int) -> np.ndarray:
-    """SimHash values of the windows of ``length`` words that start at every ``stride``-th word."""
-    out = []
-    step = PART // stride * stride or stride
-    for a in range(0, len(hashes) - length + 1, step):
-        own = hashes[a : a + step + length - 1]
-        votes = np.unpackbits(own.view(np.uint8)).reshape(-1, 64).view(np.int8)
-        sums = np.zeros((len(own) + 1, 64), np.int16)  # may wrap around; differences stay right
-        np.cumsum(votes, axis=0, dtype=np.int16, out=sums[1:])
-        starts = np.arange(0, min(step, len(own) - length + 1), stride)
-        out.append(np.packbits(2 * (sums[starts + length] - sums[starts]) > length, axis=1).view(np.uint64).ravel())
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+def fingerprints(hashes: np.ndarray, windows: list[tuple[int, int]]) -> list[np.ndarray]:
+    """SimHash values of windows of words: for each ``(length, stride)``, of those that start at every ``stride``-th word.
+
+    Bit for bit, a value has what most words of its window have. Four 16-bit
+    counters stand in one number, so a part must stay short enough not to fill them.
+    """
+    out = [[np.zeros(0, np.uint64)] for _ in windows]
+    longest = max((length for length, _ in windows), default=0)
+    for a in range(0, len(hashes), PART):
+        own = hashes[a : a + PART + longest - 1]
+        starts = [range(-a % stride, max(min(PART, len(own) - length + 1), -a % stride), stride) for length, stride in windows]
+        values = [np.zeros(len(at), np.uint64) for at in starts]
+        for k in map(np.uint64, range(16)):
+            sums = np.zeros(len(own) + 1, np.uint64)
+            np.cumsum((own >> k) & _ONES, out=sums[1:])
+            for value, at, (length, _) in zip(values, starts, windows):
+                most = sums[at.start + length : at.stop + length : at.step] - sums[at.start : at.stop : at.step] + _ONES * np.uint64(0x7FFF - length // 2)
+                value |= ((most >> np.uint64(15)) & _ONES) << k
+        for found, value in zip(out, values):
+            found.append(value)
+    return [np.concatenate(found) for found in out]
 
 
 def _block(values: np.ndarray, k: int) -> np.ndarray:
     return ((values >> np.uint64(16 * k)) & np.uint64(0xFFFF)).astype(np.int64)
 
 
+def _shingles(hashes: np.ndarray) -> np.ndarray:
+    """The hash of the ``WORDS`` words that start at each word; those at the end run out of words."""
+    padded = np.concatenate([hashes, np.zeros(WORDS - 1, np.uint64)])
+    values = np.zeros(len(hashes), np.uint64)
+    for k in range(WORDS):
+        values = mix(values + padded[k : k + len(hashes)])
+    return values
+
+
 class ItemIndex:
     """Fingerprints of the items of one class of lengths, at every place, by the blocks near to theirs."""
 
     def __init__(self, items: list[tuple], shortest: int):
-        self.window = max(1, shortest * 4 // 5)
+        self.window = min(max(1, shortest * 4 // 5), LONGEST)
         self.stride = shortest - self.window + 1  # so that each copy of an item holds a whole window
-        prints = [fingerprints(hashes, self.window, 1) for _, hashes in items]
+        prints = [fingerprints(hashes, [(self.window, 1)])[0] for _, hashes in items]
         self.values = np.concatenate(prints)
         self.item = np.repeat(np.arange(len(items)), [len(p) for p in prints])
         self.place = np.concatenate([np.arange(len(p)) for p in prints])
@@ -77,13 +97,13 @@ class ItemIndex:
 
 def weighted_similarity(a: Counter, b: Counter) -> float:
     """Shared over all shingles, each as often as it occurs."""
-    both = sum((a & b).values())
-    return both / (sum(a.values()) + sum(b.values()) - both)
+    both = sum(min(n, b[k]) for k, n in a.items() if k in b)
+    return both / max(a.total() + b.total() - both, 1)
 
 
-def _bag(hashes: np.ndarray) -> Counter:
-    n = min(WORDS, len(hashes))
-    return Counter(tuple(hashes[i : i + n].tolist()) for i in range(len(hashes) - n + 1))
+def _bag(shingles: np.ndarray, n_words: int) -> Counter:
+    """The shingles of so many words."""
+    return Counter(shingles[: max(n_words - WORDS + 1, 0)].tolist())
 
 
 class Finder:
@@ -91,7 +111,7 @@ class Finder:
 
     def __init__(self, items: list[tuple]):
         self.items = sorted((i for i in items if len(i[1])), key=lambda i: len(i[1]))
-        self.bags = [_bag(hashes) for _, hashes in self.items]
+        self.bags = [_bag(_shingles(hashes), len(hashes)) for _, hashes in self.items]
         self.classes = []
         first = 0
         while first < len(self.items):
@@ -105,9 +125,10 @@ class Finder:
         """``(text, item, first word, number of words, similarity)``, the best place for each text and item."""
         words = split_words(texts, True)
         best: dict[tuple[int, int], tuple] = {}
-        of, seen = words.text_of_word(), set()
-        for first, index in self.classes:
-            window, entry = index.within_radius(fingerprints(words.hashes, index.window, index.stride))
+        of, seen, shingles = words.text_of_word(), set(), _shingles(words.hashes)
+        prints = fingerprints(words.hashes, [(index.window, index.stride) for _, index in self.classes])
+        for (first, index), values in zip(self.classes, prints):
+            window, entry = index.within_radius(values)
             for w, e in zip((window * index.stride).tolist(), entry.tolist()):
                 item, text = first + int(index.item[e]), int(of[w])
                 n = len(self.items[item][1])
@@ -116,7 +137,10 @@ class Finder:
                 if (at, item) in seen:
                     continue
                 seen.add((at, item))
-                similarity = weighted_similarity(self.bags[item], _bag(words.hashes[at:end]))
+                if n < WORDS:  # too short for shingles: the words themselves, in order
+                    similarity = float(np.array_equal(self.items[item][1], words.hashes[at:end]))
+                else:
+                    similarity = weighted_similarity(self.bags[item], _bag(shingles[at:end], end - at))
                 if similarity >= THRESHOLD and similarity > best.get((text, item), (0, 0, 0.0))[2]:
                     best[text, item] = (at - int(words.first[text]), end - at, similarity)
         return [(text, item, *rest) for (text, item), rest in sorted(best.items())]

@@ -58,11 +58,12 @@ def _count(batches):
         for piece in pieces(batch):
             words = split_words(piece["text"], True)
             of = words.text_of_word()
-            names, sign = np.unique(np.concatenate(_signs(words)), return_inverse=True)
-            seen = np.unique(sign * len(piece) + np.tile(of, 1 + len(STEMS)))
-            toxic = piece["toxic"].to_numpy()[seen % len(piece)]
-            counts = [np.bincount(seen[toxic == k] // len(piece), minlength=len(names)) for k in (1, 0)]
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), *(pa.array(c, pa.int64()) for c in counts)], ["sign", "toxic", "other"])
+            toxic = piece["toxic"].to_numpy()
+            for signs in _signs(words):
+                names, sign = np.unique(signs, return_inverse=True)
+                seen = np.unique(sign * len(piece) + of)
+                counts = [np.bincount(seen[toxic[seen % len(piece)] == k] // len(piece), minlength=len(names)) for k in (1, 0)]
+                yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), *(pa.array(c, pa.int64()) for c in counts)], ["sign", "toxic", "other"])
 
 
 def _leads(batches):

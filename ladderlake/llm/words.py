@@ -136,12 +136,12 @@ def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(values), whole
 
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 PIECE_ROWS = 4096
 
 
 def pieces(batch: pa.RecordBatch, column: str = "text"):
-    """Cut a batch into consecutive parts of about 4 MB of text (one row at least), to bound memory."""
+    """Cut a batch into consecutive parts of about 2 MB of text (one row at least), to bound memory."""
     lengths = np.diff(utf8_bytes(batch.column(column))[1])
     ends = np.cumsum(lengths)
     at = 0

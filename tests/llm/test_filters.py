@@ -83,9 +83,9 @@ def test_leaks_at_every_place(spark):
 
 def test_window_fingerprints_are_majorities_of_bits():
     hashes = np.random.default_rng(1).integers(0, 2**63, 200, dtype=np.uint64)
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(int)
-    want = [np.packbits(2 * bits[i : i + 9].sum(0) > 9).view(np.uint64)[0] for i in range(0, 192, 4)]
-    assert fingerprints(hashes, 9, 4).tolist() == want
+    most = lambda own: sum(1 << k for k in range(64) if 2 * sum(int(h) >> k & 1 for h in own) > 9)
+    want = [most(hashes[i : i + 9]) for i in range(0, 192, 4)]
+    assert fingerprints(hashes, [(20, 3), (9, 4)])[1].tolist() == want
 
 
 def test_licenses_in_other_dress(spark):
