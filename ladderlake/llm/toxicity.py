@@ -28,6 +28,7 @@ STEMS = (4, 5, 6)  # bytes; besides the whole word
 PRIOR = 0.001  # weight of the corpus-wide rate of a word in its prior
 FLOOR = 0.25  # documents that the prior adds to either side at least
 CERTAIN = 4.0  # standard errors from which a word's odds count: about one word in 30,000 reaches them by chance
+STRONG = 1.0  # log-odds from which they count: in a large sample even faint ones are certain
 DRIFT = -0.2  # the score of a word that says nothing
 TOXIC = 0.3  # documents from this score on are predicted toxic
 
@@ -182,7 +183,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     odds, certainty = log_odds(counts["toxic"].to_numpy(float), counts["other"].to_numpy(float), totals.get(1, 0), totals.get(0, 0))
     signs = counts["sign"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(signs)
-    order = order[np.abs(certainty[order]) >= CERTAIN]
+    order = order[(np.abs(certainty[order]) >= CERTAIN) & (np.abs(odds[order]) >= STRONG)]
     model = Model(signs[order], odds[order], certainty[order])
     if not totals:
         return model

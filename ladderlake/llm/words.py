@@ -151,6 +151,7 @@ def pieces(batch: pa.RecordBatch, column: str = "text"):
         upto = min(max(upto, at + 1), at + PIECE_ROWS)
         yield batch.slice(at, upto - at)
         at = upto
+    pa.default_memory_pool().release_unused()
 
 
 def shingles(texts: pa.Array, length: int, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
