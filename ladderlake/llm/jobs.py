@@ -14,36 +14,42 @@ from ladderlake.llm.licenses import find_licenses, known_licenses
 from ladderlake.llm.lines import repeated_lines
 from ladderlake.llm.mixing import mix_sources
 from ladderlake.llm.repeats import remove_repeated_passages
+from ladderlake.llm.saved import bound_batches
 from ladderlake.llm.tokens import read_tokens, write_tokens
 from ladderlake.llm.toxicity import score_documents, train, without_toxic
 from ladderlake.session import new_folder
 from ladderlake.sources.folder import read_table
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    bound_batches(spark)
+    return read_table(spark, folder, "documents")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies it belongs to."""
-    return similar_documents(read_table(spark, folder, "documents"))
+    return similar_documents(_documents(spark, folder))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's word counts and the digest of what is left once repeated passages are removed."""
-    kept = remove_repeated_passages(read_table(spark, folder, "documents"))
+    kept = remove_repeated_passages(_documents(spark, folder))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, and how near it is to an edited text and to the next document."""
-    return fingerprint_documents(read_table(spark, folder, "documents"))
+    return fingerprint_documents(_documents(spark, folder))
 
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every known licence text or notice in a document."""
-    return find_licenses(read_table(spark, folder, "documents"), known_licenses(spark))
+    return find_licenses(_documents(spark, folder), known_licenses(spark))
 
 
 def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its lines that repeat an earlier line of the corpus."""
-    return repeated_lines(read_table(spark, folder, "documents"))
+    return repeated_lines(_documents(spark, folder))
 
 
 TOKENIZER = "word_bpe_49k.json"
@@ -63,7 +69,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place, length and checksum in the token files of the whole table."""
-    ids = encode_documents(spark, read_table(spark, folder, "documents"))
+    ids = encode_documents(spark, _documents(spark, folder))
     return ids.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -76,47 +82,52 @@ def _group():
 
 def _toxicity_model(spark: SparkSession, folder: str):
     labels = read_table(spark, folder, "labels").where(_group() != HELD_OUT)
-    return train(read_table(spark, folder, "documents"), labels)
+    return train(_documents(spark, folder), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity score; a quarter of the labels is held out to judge it."""
-    scores = score_documents(read_table(spark, folder, "documents"), _toxicity_model(spark, folder))
+    scores = score_documents(_documents(spark, folder), _toxicity_model(spark, folder))
     return scores.select("doc_id", F.coalesce(_group() == HELD_OUT, F.lit(False)).alias("held_out"), "score", "predicted", "passages")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document, and where."""
-    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return find_leaks(_documents(spark, folder), read_table(spark, folder, "benchmark"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document."""
-    mixed = mix_sources(read_table(spark, folder, "documents"))
+    mixed = mix_sources(_documents(spark, folder))
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are not predicted toxic."""
+    bound_batches(spark)
     return without_toxic(docs, _toxicity_model(spark, folder))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the least doc_id."""
+    bound_batches(spark)
     return one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any benchmark item."""
+    bound_batches(spark)
     return without_leaks(docs, read_table(spark, folder, "benchmark"))
 
 
 def repeat_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the training mix takes them."""
+    bound_batches(spark)
     mixed = mix_sources(docs).where("mix.copies > 0")
     return mixed.select("*", F.explode(F.array_repeat(F.lit(True), F.col("mix.copies")))).select(docs.columns)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of all documents, in their files' order."""
+    bound_batches(spark)
     return encode_documents(spark, docs)

@@ -22,3 +22,9 @@ def slice_count(df: DataFrame, per_partition: int = 4) -> int:
     """How many slices to cut a space of hashes into: a multiple of the session's shuffle partitions,
     which operators of a cluster set by the size of their data."""
     return per_partition * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bound_batches(spark) -> None:
+    """Hand rows to Python tasks a few megabytes at a time, however long their texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
