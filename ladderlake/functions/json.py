@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from ladderlake.functions.columns import as_column
 
 
-def is_json_object(payload) -> Column:
-    """True when the text is a well-formed JSON object, False otherwise (NULL text is False)."""
-    return F.coalesce(F.json_object_keys(as_column(payload)).isNotNull(), F.lit(False))
+def is_well_formed(payload) -> Column:
+    """True when the whole text is one well-formed JSON value of any kind (NULL text is False).
+
+    The parser ignores what follows a complete value, so the text is checked
+    inside an array and inside an object: nothing can close both early.
+    """
+    p = as_column(payload)
+    alone = F.json_array_length(F.concat(F.lit("["), p, F.lit("]"))) == 1
+    inside = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), p, F.lit("}")))) == 1
+    return F.coalesce(alone & inside, F.lit(False))
 
 
-def is_well_formed(payload) -> Column:
-    """True when the text is well-formed JSON of any kind."""
-    return F.coalesce(F.try_parse_json(as_column(payload)).isNotNull(), F.lit(False))
+def is_json_object(payload) -> Column:
+    """True when the whole text is one well-formed JSON object, False otherwise (NULL text is False)."""
+    return F.coalesce(F.json_object_keys(as_column(payload)).isNotNull(), F.lit(False)) & is_well_formed(payload)
 
 
 def parse(payload, schema) -> Column:
@@ -30,7 +37,7 @@ def string_array(payload) -> Column:
     p = as_column(payload)
     shape = F.schema_of_variant(F.try_parse_json(p))
     arr = F.from_json(p, "array<string>")
-    ok = shape.isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.exists(arr, lambda x: x.isNull())
+    ok = is_well_formed(p) & shape.isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.exists(arr, lambda x: x.isNull())
     return F.when(ok, arr)
 
 

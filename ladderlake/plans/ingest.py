@@ -162,12 +162,9 @@ def history_requests(
 ) -> DataFrame:
     """One history request per distinct roster puuid for the half-open window
     ``[start, end)``, bounds as whole epoch seconds. Either bound may be given
-    alone: the window is 24 hours ending at ``end`` (default now) or starting at
-    ``start``. The ladder's queue is not passed on; only the match type is."""
-    if end is None and start is None:
-        end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    alone: ``end`` defaults to now, ``start`` to 24 hours before the end. The ladder's queue is not passed on; only the match type is."""
     if end is None:
-        end = start + DAY
+        end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if start is None:
         start = end - DAY
     return roster.select(F.col("summonerPuuid").alias("puuid")).distinct().select(

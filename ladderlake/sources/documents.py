@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake import schemas
-from ladderlake.functions.json import is_json_object, parse
+from ladderlake.functions.json import is_json_object, is_well_formed, parse
 from ladderlake.functions.measures import creep_score, duration_minutes
 from ladderlake.functions.time import epoch_millis_to_time
 from ladderlake.operators.responses import successful
@@ -50,12 +50,12 @@ def identity_result() -> Column:
 
 
 def decode_matches(match_docs: DataFrame) -> DataFrame:
-    """Match responses with ``well_formed`` (the body is a JSON object) and ``doc``,
-    the body decoded with the declared match schema (NULL when not well formed)."""
-    well_formed = is_json_object("payload")
+    """Match responses with ``well_formed`` (the body is JSON) and ``doc``,
+    the body decoded with the declared match schema (NULL when it is not an object)."""
+    well_formed = is_well_formed("payload")
     decoded = F.struct(
         well_formed.alias("well_formed"),
-        F.when(well_formed, parse("payload", schemas.MATCH_PAYLOAD_SCHEMA)).alias("doc"),
+        F.when(is_json_object("payload"), parse("payload", schemas.MATCH_PAYLOAD_SCHEMA)).alias("doc"),
     )
     # A one-element generator makes the decoded struct a real column: filters and
     # projections that use ``doc`` many times then read it instead of each

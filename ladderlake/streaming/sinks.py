@@ -17,11 +17,11 @@ DOC_BUCKETS = 64
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """New files of one table in a folder (``{name}*.parquet``), as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """New files of one table as a stream, whether ``{name}.parquet`` is a file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _run(query: StreamingQuery) -> None:

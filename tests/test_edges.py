@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ladderlake import operators as ops
+from ladderlake.functions.json import is_json_object, is_well_formed, string_array
 from ladderlake.plans import ingest
 from ladderlake.session import new_folder
 from ladderlake.sources import lake
@@ -210,8 +211,6 @@ def test_read_through_fetches_only_missing_and_retries_failures(spark, tmp_path)
 
 
 def test_string_array_rejects_other_shapes(spark):
-    from ladderlake.functions import string_array
-
     df = spark.createDataFrame([('["a","b"]',), ("[]",), ('[1,"a"]',), ('{"a":1}',), ("[",), ('["a",null]',)], "p STRING")
     got = [r.a for r in df.select(string_array("p").alias("a")).collect()]
     assert got == [["a", "b"], [], None, None, None, None]
@@ -222,5 +221,15 @@ def test_history_requests_window(spark):
     end = dt.datetime(2026, 3, 31, 0, 10)
     got = sorted(tuple(r) for r in ingest.history_requests(roster, end=end).collect())
     assert got == [("P1", "ranked", 1774829400, 1774915800, 100), ("P2", "ranked", 1774829400, 1774915800, 100)]
+    before = dt.datetime.now(dt.timezone.utc).timestamp()
     alone = ingest.history_requests(roster, start=dt.datetime(2026, 3, 30, 0, 10)).first()
-    assert (alone.start_time, alone.end_time) == (1774829400, 1774915800)
+    assert alone.start_time == 1774829400 and alone.end_time >= int(before)  # up to the run, however long
+
+
+def test_json_must_be_one_whole_value(spark):
+    texts = {'{"a":1}': True, "[]": True, '"x"': True, '{"a":1,"a":2}': True, '{"a":1} x': False, "1] 2": False, "1} 2": False, "1,2": False, "": False, '{"a":': False}
+    df = spark.createDataFrame([(t,) for t in texts], "p STRING")
+    assert {r.p: r.ok for r in df.select("p", is_well_formed("p").alias("ok")).collect()} == texts
+    assert df.where("p like '{%'").where(is_json_object("p")).count() == 2
+    tail = spark.createDataFrame([('["a"] x',)], "p STRING")
+    assert tail.select(string_array("p")).first()[0] is None

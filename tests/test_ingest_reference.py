@@ -5,7 +5,6 @@ import pytest
 from frames import assert_same, duck
 from ladderlake import runs
 from ladderlake.plans import ingest_sql as q
-from ladderlake.plans import marts_sql as m
 
 CASES = [
     (runs.ladder_scan, q.LADDER_ENTRIES_SQL),
@@ -31,9 +30,9 @@ CASES = [
     (runs.derived_measures, q.DERIVED_MEASURES_SQL),
     (runs.ingest_counts, q.LOAD_REPORT_SQL),
     (runs.schema_contract, q.TYPE_REPORT_SQL),
-    (runs.per_minute_rates, m.PER_MINUTE_RATES_SQL),
-    (runs.hour_of_day, m.HOUR_OF_DAY_SQL),
-    (runs.union_batches, m.LOAD_RANKS_SQL),
+    (runs.per_minute_rates, q.PER_MINUTE_RATES_SQL),
+    (runs.hour_of_day, q.HOUR_OF_DAY_SQL),
+    (runs.union_batches, q.LOAD_RANKS_SQL),
 ]
 
 
