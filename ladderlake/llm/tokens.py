@@ -117,8 +117,10 @@ def _encode(model, end_id: int):
 
 
 def train_dictionary(encoded: DataFrame) -> bytes:
-    """A zstandard dictionary from a bounded sample of the id arrays: the documents with the least hashes of their ids."""
-    sample = encoded.select(F.substring("ids", 1, SAMPLE_BYTES).alias("ids"), F.xxhash64("ids").alias("at")).orderBy("at").limit(SAMPLE_DOCUMENTS)
+    """A zstandard dictionary from a sample of the id arrays: about ``SAMPLE_DOCUMENTS``, drawn by hash before any leaves its task."""
+    part = min(1.0, SAMPLE_DOCUMENTS / max(encoded.count(), 1))
+    drawn = F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(1 << 30)) < int(part * (1 << 30))
+    sample = encoded.where(drawn).select(F.substring("ids", 1, SAMPLE_BYTES).alias("ids")).limit(2 * SAMPLE_DOCUMENTS)
     samples = [bytes(r.ids) for r in sample.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
