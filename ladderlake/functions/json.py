@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from ladderlake.functions.columns import as_column
 
@@ -31,6 +32,24 @@ def parse(payload, schema) -> Column:
     return F.from_json(as_column(payload), schema, {"mode": "PERMISSIVE"})
 
 
+def checked_texts(schema: DataType) -> DataType:
+    """``schema`` with its text fields left undecoded, for ``text_value`` to read.
+
+    A declared text field would take a number or an object as its JSON text.
+    """
+    if isinstance(schema, StructType):
+        return StructType([StructField(f.name, checked_texts(f.dataType), True) for f in schema.fields])
+    if isinstance(schema, ArrayType):
+        return ArrayType(checked_texts(schema.elementType))
+    return VariantType() if isinstance(schema, StringType) else schema
+
+
+def text_value(value) -> Column:
+    """The text of an undecoded JSON value; NULL when it is of another type."""
+    v = as_column(value)
+    return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
+
+
 def string_array(payload) -> Column:
     """Decode a bare JSON array of strings, order kept. Anything else (an object,
     an array holding numbers, objects or nulls, or broken text) gives NULL."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.functions.time import ntz
@@ -83,40 +83,23 @@ def fallback_lookup_as_of(
     ok = successful(lookups)
     triples = entries.select(F.col(time_col).alias("__t"), F.col(name_col).alias("__n"), F.col(id_col).alias("__i")).distinct()
 
-    def side(kind: str, entry_col: str, out: str) -> DataFrame:
+    def candidates(kind: str, entry_col: str) -> DataFrame:
         a = ok.where(F.col(by_col) == kind).select(
             F.col(value_col).alias("__v"),
-            F.col(lookup_time_col).alias("__lt"),
-            F.col(lookup_id_col).alias("__lid"),
-            result.alias(out),
-        )
-        cand = triples.join(a, (triples[entry_col] == a["__v"]) & (a["__lt"] <= triples["__t"]), "inner")
-        w = Window.partitionBy("__t", "__n", "__i").orderBy(F.col("__lt").desc(), F.col("__lid").asc())
-        return (
-            cand.withColumn("__r", F.row_number().over(w))
-            .where(F.col("__r") == 1)
-            .select("__t", "__n", "__i", out)
+            F.struct(F.lit(kind == "name").alias("by_name"), F.col(lookup_time_col).alias("at"), -F.col(lookup_id_col)).alias("__order"),
+            F.struct(F.lit(kind).alias("matched_by"), result.alias("identity")).alias("__found"),
         )
+        return triples.join(a, (triples[entry_col] == a["__v"]) & (a["__order.at"] <= triples["__t"]), "inner")
 
-    by_name = side("name", "__n", "__by_name")
-    by_id = side("id", "__i", "__by_id")
-    resolved = (
-        triples.join(by_name, ["__t", "__n", "__i"], "left")
-        .join(by_id, ["__t", "__n", "__i"], "left")
-        .select(
-            "__t",
-            "__n",
-            "__i",
-            F.when(F.col("__by_name").isNotNull(), F.lit("name"))
-            .when(F.col("__by_id").isNotNull(), F.lit("id"))
-            .alias("matched_by"),
-            F.coalesce(F.col("__by_name"), F.col("__by_id")).alias("identity"),
-        )
-    )
+    # A name answer beats an id answer, then the newest wins, then the smallest lookup id.
+    both = candidates("name", "__n").unionByName(candidates("id", "__i"))
+    best = both.groupBy("__t", "__n", "__i").agg(F.max_by("__found", "__order").alias("__best"))
+    resolved = best.select("__t", "__n", "__i", "__best.*")
+    # A missing name or id equals itself here, so such entries keep what their other field found.
     cond = (
-        (entries[time_col] == resolved["__t"])
-        & (entries[name_col] == resolved["__n"])
-        & (entries[id_col] == resolved["__i"])
+        entries[time_col].eqNullSafe(resolved["__t"])
+        & entries[name_col].eqNullSafe(resolved["__n"])
+        & entries[id_col].eqNullSafe(resolved["__i"])
     )
     return entries.join(resolved, cond, "left").select(
         *[entries[c] for c in entries.columns], resolved["matched_by"], resolved["identity"]

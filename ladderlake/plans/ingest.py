@@ -27,7 +27,7 @@ from ladderlake.operators.history import assemble_histories, distinct_ids
 from ladderlake.operators.lookup import fallback_lookup, fallback_lookup_as_of, newest_lookups
 from ladderlake.operators.responses import successful
 from ladderlake.sources.documents import (
-        complete_document,
+    complete_document,
     decode_matches,
     flatten_participants,
     identity_answers,
@@ -295,9 +295,10 @@ def run_roster_load(
     (partitioned by day) unless that (league, queue, stamp) is already there.
 
     Returns the snapshot's rows as stored, a one-row report of ladder size and
-    resolved players, and whether anything was appended.
+    resolved players, and whether anything was appended. Without a ladder
+    response there are no rows and nothing is appended.
     """
-    from ladderlake.sources.tables import append_snapshot_once, read_roster_table
+    from ladderlake.sources.tables import ROSTER_TABLE_SCHEMA, append_snapshot_once, stored_rows
 
     spark = ladder_docs.sparkSession
     entries = ladder_entries(newest_ladder(ladder_docs, league, queue, as_of))
@@ -306,7 +307,7 @@ def run_roster_load(
         roster_transform(enriched, as_of, league, queue).select(*schemas.ROSTER_COLUMNS), schemas.DECLARED_ROSTER_TYPES
     )
     appended = append_snapshot_once(spark, batch, roster_table) > 0
-    stored = read_roster_table(spark, roster_table).where(
+    stored = stored_rows(spark, roster_table, ROSTER_TABLE_SCHEMA).where(
         (F.col("leauge") == league) & (F.col("queue") == queue) & (F.col("retriveTime") == ntz(as_of))
     )
     report = spark.range(1).select(
@@ -321,22 +322,23 @@ class MatchLoadResult:
     rows: DataFrame
     rejects: DataFrame
     report: DataFrame
+    ids_per_player: DataFrame
 
 
 def store_histories(histories: DataFrame, history_store: str, as_of: dt.datetime) -> None:
-    """Store complete histories only, one document per request key (a JSON array of ids)."""
+    """Store complete histories only, one document per request key (a JSON array of ids).
+
+    What this load (``as_of``) has stored already is not stored again.
+    """
     from ladderlake.functions.keys import history_key
-    from ladderlake.sources.lake import write_documents
+    from ladderlake.sources.tables import append_once
 
-    complete = histories.where(F.col("complete"))
-    write_documents(
-        complete.select(
-            history_key("puuid", "match_type", "start_time", "end_time").alias("key"),
-            F.to_json("match_ids").alias("payload"),
-            ntz(as_of).alias("fetched_at"),
-        ),
-        history_store,
+    complete = histories.where(F.col("complete")).select(
+        history_key("puuid", "match_type", "start_time", "end_time").alias("key"),
+        F.to_json("match_ids").alias("payload"),
+        ntz(as_of).alias("fetched_at"),
     )
+    append_once(complete, history_store, ["key", "payload", "fetched_at"], among=F.col("fetched_at") == ntz(as_of))
 
 
 def run_match_load(
@@ -356,14 +358,16 @@ def run_match_load(
     looked up (and, with ``service`` and ``match_store``, only the missing ones
     fetched and stored), participant rows appended to ``raw_table`` by hour and
     clustered on lane and champion; rejected documents written whole to
-    ``rejects_table``. ``strict`` raises instead of writing rejects.
+    ``rejects_table``, and so are listed ids without any document (reason
+    'no_document'). ``strict`` raises instead of writing rejects.
 
-    Rows already in ``raw_table`` for this ``as_of`` are not appended again, so
-    re-running a stopped load converges to the state of one uninterrupted run.
+    Histories and rows already stored for this ``as_of``, and rejects already
+    written, are not appended again, so re-running a stopped load converges to
+    the state of one uninterrupted run.
     """
     from ladderlake.functions.keys import match_key
     from ladderlake.sources.lake import materialize, read_through
-    from ladderlake.sources.tables import append_by_hour_clustered, read_match_table
+    from ladderlake.sources.tables import MATCH_TABLE_SCHEMA, append_by_hour_clustered, append_once, in_range, stored_rows
 
     spark = history_pages.sparkSession
     load = match_load(history_pages, match_docs, as_of, window, page_size)
@@ -385,28 +389,28 @@ def run_match_load(
             )
         )
     rows = participant_rows(docs, as_of)
-    rejects = match_rejects(docs)
+    absent = load.match_ids.join(docs.select("match_id"), "match_id", "left_anti").withColumn("reason", F.lit("no_document"))
+    rejects = match_rejects(docs).unionByName(absent, allowMissingColumns=True)
     rows = materialize(spark, rows, "match-rows")
     rejected = materialize(spark, rejects, "match-rejects")
     if strict and rejected.limit(1).count():
         raise RejectedDocuments("some match documents cannot become participant rows")
-    rejected.write.mode("append").parquet(rejects_table)
-    try:
-        already = read_match_table(spark, raw_table).where(F.col("retrieve_time") == ntz(as_of)).select(*schemas.MATCH_KEY)
-        new_rows = rows.join(already, schemas.MATCH_KEY, "left_anti")
-        new_rows.limit(1).count()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        new_rows = rows
-    append_by_hour_clustered(new_rows, raw_table)
-    stored = read_match_table(spark, raw_table).where(F.col("retrieve_time") == ntz(as_of)).join(
-        load.match_ids, "match_id", "left_semi"
-    )
+    append_once(rejected, rejects_table, rejected.columns)
+    # This load's rows lie between its first and last game, so other hours' partitions are not read.
+    first, last = rows.agg(F.min("game_start_time"), F.max("game_start_time")).first()
+
+    def of_this_load() -> DataFrame:
+        table = stored_rows(spark, raw_table, MATCH_TABLE_SCHEMA).where(F.col("retrieve_time") == ntz(as_of))
+        return table.where(in_range(first, last + dt.timedelta(microseconds=1))) if first else table.limit(0)
+
+    already = of_this_load().select(*schemas.MATCH_KEY)
+    append_by_hour_clustered(rows.join(already, schemas.MATCH_KEY, "left_anti"), raw_table)
+    stored = of_this_load().join(load.match_ids, "match_id", "left_semi")
     complete = load.histories.where(F.col("complete"))
     report = spark.range(1).select(
         complete.agg(F.coalesce(F.sum(F.size("match_ids")), F.lit(0))).scalar().cast("bigint").alias("history_ids"),
         complete.agg(F.count(F.lit(1))).scalar().alias("players_with_history"),
         load.match_ids.agg(F.count(F.lit(1))).scalar().alias("distinct_matches"),
     )
-    return MatchLoadResult(stored.select(*schemas.RAW_MATCH_COLUMNS), rejected, report)
+    per_player = complete.groupBy("puuid").agg(F.sum(F.size("match_ids")).alias("history_ids"))
+    return MatchLoadResult(stored.select(*schemas.RAW_MATCH_COLUMNS), rejected, report, per_player)

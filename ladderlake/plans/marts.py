@@ -66,6 +66,15 @@ def latest_snapshot_time(roster: DataFrame) -> DataFrame:
     return latest_time(roster, "retriveTime")
 
 
+def of_players(raw: DataFrame, current: DataFrame) -> DataFrame:
+    """The raw match rows of the players in ``current``.
+
+    The player is part of the key that picks the newest load, so taking these
+    rows first gives the same clean rows and shuffles only what profiles need.
+    """
+    return raw.join(current.select(F.col("summonerPuuid").alias("summoner_puuid")).distinct(), "summoner_puuid", "left_semi").select(raw.columns)
+
+
 def roster_matches(current: DataFrame, clean: DataFrame) -> DataFrame:
     """Pairs of a current roster row and a clean match row of the same player.
 

@@ -45,6 +45,10 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
     return marts.current_roster(tables.roster_snapshots(spark, folder))
 
 
+def _roster_clean(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.clean_matches(marts.of_players(_raw(spark, folder), _current(spark, folder)))
+
+
 def mart_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Clean per-participant match facts (blank lanes dropped, newest load per player and match)."""
     return _clean(spark, folder)
@@ -73,15 +77,15 @@ def latest_snapshot_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roster_matches_join(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.roster_matches(_current(spark, folder), _clean(spark, folder))
+    return marts.roster_matches(_current(spark, folder), _roster_clean(spark, folder))
 
 
 def games_per_lane(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.games_per_lane(_current(spark, folder), _clean(spark, folder))
+    return marts.games_per_lane(_current(spark, folder), _roster_clean(spark, folder))
 
 
 def games_per_champion(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.games_per_champion(_current(spark, folder), _clean(spark, folder))
+    return marts.games_per_champion(_current(spark, folder), _roster_clean(spark, folder))
 
 
 def top_lane(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +103,7 @@ def profile_join(spark: SparkSession, folder: str) -> DataFrame:
 def mart_players(spark: SparkSession, folder: str) -> DataFrame:
     """Current player profiles with most-played lane and champion."""
     configure(spark)
-    return marts.player_profiles(tables.roster_snapshots(spark, folder), _clean(spark, folder))
+    return marts.player_profiles(tables.roster_snapshots(spark, folder), _roster_clean(spark, folder))
 
 
 def hourly_lane_averages(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,9 +197,15 @@ def flatten_participants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_contract(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-contract report of the raw match table, one row per declared column."""
+    """Type-contract report of the raw match table, one row per declared column.
+
+    Fails with ``SchemaContractError`` when a column is missing or a value does not cast.
+    """
     configure(spark)
-    return schemas.type_violations(spark.read.parquet(tables.table_path(folder, "raw_matches")), schemas.DECLARED_MATCH_TYPES)
+    raw = spark.read.parquet(tables.table_path(folder, "raw_matches"))
+    report = store.materialize(spark, schemas.type_violations(raw, schemas.DECLARED_MATCH_TYPES), "type-report")
+    schemas.require_contract(report)
+    return report
 
 
 def json_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,9 +230,9 @@ def json_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Match responses that cannot become participant rows, with the reason."""
+    """Match responses that cannot become participant rows, with the reason, as written to a rejects table."""
     configure(spark)
-    return ingest.match_rejects(tables.match_docs(spark, folder))
+    return store.materialize(spark, ingest.match_rejects(tables.match_docs(spark, folder)), "match-rejects")
 
 
 def participant_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -273,6 +273,13 @@ def type_violations(df: DataFrame, declared: dict[str, str]) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
+def require_contract(report: DataFrame) -> None:
+    """Raise ``SchemaContractError`` when a report of ``type_violations`` shows a missing column or a failed cast."""
+    broken = [r["column"] for r in report.where(~F.col("present") | (F.col("cast_failures") > 0)).collect()]
+    if broken:
+        raise SchemaContractError(f"missing columns, or values that do not cast: {broken}")
+
+
 def enforce_declared_types(df: DataFrame, declared: dict[str, str]) -> DataFrame:
     """Fail when a declared column is missing or a value does not cast; otherwise
     return ``df`` with the declared columns cast to their types.

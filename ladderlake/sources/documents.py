@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake import schemas
-from ladderlake.functions.json import is_json_object, is_well_formed, parse
+from ladderlake.functions.json import checked_texts, is_json_object, is_well_formed, parse, text_value
 from ladderlake.functions.measures import creep_score, duration_minutes
 from ladderlake.functions.time import epoch_millis_to_time
 from ladderlake.operators.responses import successful
 
 LADDER_DOC_COLUMNS = ["fetch_id", "league", "queue", "fetched_at"]
-LADDER_ENTRY_COLUMNS = schemas.LADDER_ENTRY_SCHEMA.fieldNames()
 
 
 def ladder_entries(ladder_docs: DataFrame) -> DataFrame:
@@ -29,9 +28,12 @@ def ladder_entries(ladder_docs: DataFrame) -> DataFrame:
     names are kept exactly as sent.
     """
     docs = successful(ladder_docs).where(is_json_object("payload"))
-    parsed = docs.select(*LADDER_DOC_COLUMNS, parse("payload", schemas.LADDER_PAYLOAD_SCHEMA).alias("doc"))
+    parsed = docs.select(*LADDER_DOC_COLUMNS, parse("payload", checked_texts(schemas.LADDER_PAYLOAD_SCHEMA)).alias("doc"))
     exploded = parsed.select(*LADDER_DOC_COLUMNS, F.explode("doc.entries").alias("e"))
-    return exploded.select(*LADDER_DOC_COLUMNS, *[F.col("e").getField(c).alias(c) for c in LADDER_ENTRY_COLUMNS])
+    fields = [(f.name, F.col("e").getField(f.name), f.dataType) for f in schemas.LADDER_ENTRY_SCHEMA.fields]
+    return exploded.select(
+        *LADDER_DOC_COLUMNS, *[(text_value(c) if kind == schemas.STRING else c).alias(name) for name, c, kind in fields]
+    )
 
 
 def identity_answers(identity_docs: DataFrame) -> DataFrame:

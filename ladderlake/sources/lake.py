@@ -18,7 +18,6 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -27,6 +26,7 @@ from ladderlake import schemas
 from ladderlake.functions.time import ntz
 from ladderlake.operators.dedup import latest_per_key
 from ladderlake.session import new_folder
+from ladderlake.sources.tables import stored_rows
 
 ANSWER_FIELDS = [StructField("status", LongType(), True), StructField("payload", StringType(), True)]
 
@@ -38,12 +38,7 @@ def write_documents(docs: DataFrame, path: str) -> None:
 
 def read_documents(spark: SparkSession, path: str, schema: StructType = schemas.DOCUMENT_STORE_SCHEMA) -> DataFrame:
     """All stored rows; an empty frame with the store schema when nothing was stored yet."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df
+    return stored_rows(spark, path, schema)
 
 
 def newest_documents(store: DataFrame, key: str = "key") -> DataFrame:
@@ -124,7 +119,9 @@ def read_through(
     Returns the wanted columns plus ``key``, ``source``, ``status`` and ``payload``.
     """
     wanted_k = wanted.withColumn("key", key)
-    stored = newest_documents(read_documents(spark, store_path))
+    # Only wanted keys are compared, so the rest of the store is not shuffled.
+    known = read_documents(spark, store_path).join(wanted_k.select("key").distinct(), "key", "left_semi")
+    stored = newest_documents(known)
     hits = wanted_k.join(stored.select("key", "payload"), "key", "inner").select(
         *wanted_k.columns, F.lit("stored").alias("source"), F.lit(200).cast("bigint").alias("status"), "payload"
     )

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
@@ -30,6 +32,32 @@ MART_MATCH_TABLE_SCHEMA = StructType(
 )
 
 
+def stored_rows(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of the Parquet table at ``path``; none when nothing was written there yet."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(0).collect()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return df
+
+
+def append_once(rows: DataFrame, path: str, keys: Sequence[str], among: Column | None = None) -> None:
+    """Append the rows whose ``keys`` (NULLs are equal) the table at ``path`` does not hold yet.
+
+    A load that is run again after it stopped then adds nothing twice. ``among``
+    says which stored rows can match, so that the scan skips the others.
+    """
+    stored = stored_rows(rows.sparkSession, path, rows.schema)
+    if among is not None:
+        stored = stored.where(among)
+    stored = stored.select(*[F.col(k).alias(f"__{k}") for k in keys])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    rows.join(stored, same, "left_anti").write.mode("append").parquet(path)
+
+
 def _write_clustered(
     df: DataFrame,
     path: str,
@@ -79,6 +107,17 @@ def read_roster_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ROSTER_TABLE_SCHEMA).parquet(path)
 
 
+def in_range(start: dt.datetime | None, end: dt.datetime | None) -> Column:
+    """Whether a game starts in ``[start, end)``, said for the hour partitions as well as for the rows."""
+    cond = F.lit(True)
+    if start is not None:
+        floor_hour = start.replace(minute=0, second=0, microsecond=0)
+        cond = cond & (F.col(HOUR_COLUMN) >= ntz(floor_hour)) & (F.col("game_start_time") >= ntz(start))
+    if end is not None:
+        cond = cond & (F.col(HOUR_COLUMN) <= ntz(end)) & (F.col("game_start_time") < ntz(end))
+    return cond
+
+
 def read_match_table(
     spark: SparkSession,
     path: str,
@@ -93,13 +132,7 @@ def read_match_table(
     so Spark prunes partitions outside the range before listing their files; the
     exact time predicate is then pushed into the Parquet reader.
     """
-    df = spark.read.schema(schema).parquet(path)
-    if start is not None:
-        floor_hour = start.replace(minute=0, second=0, microsecond=0)
-        df = df.where((F.col(HOUR_COLUMN) >= ntz(floor_hour)) & (F.col("game_start_time") >= ntz(start)))
-    if end is not None:
-        df = df.where((F.col(HOUR_COLUMN) <= ntz(end)) & (F.col("game_start_time") < ntz(end)))
-    return df
+    return spark.read.schema(schema).parquet(path).where(in_range(start, end))
 
 
 def read_raw_matches(spark: SparkSession, path: str, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
@@ -125,21 +158,41 @@ def append_snapshot_once(spark: SparkSession, batch: DataFrame, path: str, parti
     of triples appended.
     """
     keys = batch.select(*schemas.SNAPSHOT_KEY).distinct()
-    try:
-        existing = read_roster_table(spark, path)
-        days = keys.select(day_bucket("retriveTime").alias(DAY_COLUMN)).distinct()
-        stored = existing.join(days, DAY_COLUMN, "left_semi").select(*schemas.SNAPSHOT_KEY).distinct()
-        new_keys = keys.join(stored, schemas.SNAPSHOT_KEY, "left_anti")
-        n_new = new_keys.count()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        new_keys, n_new = keys, keys.count()
+    days = keys.select(day_bucket("retriveTime").alias(DAY_COLUMN)).distinct()
+    existing = stored_rows(spark, path, ROSTER_TABLE_SCHEMA)
+    stored = existing.join(days, DAY_COLUMN, "left_semi").select(*schemas.SNAPSHOT_KEY).distinct()
+    new_keys = keys.join(stored, schemas.SNAPSHOT_KEY, "left_anti")
+    n_new = new_keys.count()
     if n_new:
         append_by_day(batch.join(new_keys, schemas.SNAPSHOT_KEY, "left_semi"), path, partitions)
     return n_new
 
 
+def in_hours(hours: Sequence[dt.datetime | None]) -> Column:
+    """Whether a row lies in one of these hour buckets; None is the bucket of rows without a start time."""
+    known = F.col(HOUR_COLUMN).isin([h for h in hours if h is not None])
+    return known | F.col(HOUR_COLUMN).isNull() if None in hours else known
+
+
+def with_emptied_hours(rows: DataFrame, hours: Sequence[dt.datetime | None]) -> DataFrame:
+    """``rows`` and, for each of ``hours`` that has none, one row that is NULL but for its hour.
+
+    An overwrite by partition leaves a partition alone when no row goes there.
+    The empty row makes it replace the partition of an hour that lost all its
+    rows; readers leave such rows out.
+    """
+    bucket = StructType([StructField("__hour", TimestampNTZType(), True)])
+    wanted = rows.sparkSession.createDataFrame([(h,) for h in hours], bucket)
+    filled = rows.select(HOUR_COLUMN).distinct()
+    emptied = wanted.join(filled, F.col("__hour").eqNullSafe(F.col(HOUR_COLUMN)), "left_anti")
+    return rows.unionByName(emptied.withColumnRenamed("__hour", HOUR_COLUMN), allowMissingColumns=True)
+
+
+def read_clean_matches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a clean match table kept by ``merge_clean_matches``; they always have a lane."""
+    return stored_rows(spark, path, MATCH_TABLE_SCHEMA).where(F.col("lane").isNotNull())
+
+
 def merge_clean_matches(
     spark: SparkSession, path: str, batch: DataFrame, scratch: str, partitions: int | None = None
 ) -> list[dt.datetime]:
@@ -149,8 +202,9 @@ def merge_clean_matches(
     match), the kept row is the one a full rebuild would keep: blank lanes are
     dropped from the batch first and the newest load wins, ties broken by the
     other columns. Only the hour partitions touched by the batch, or holding an
-    older copy of one of its keys, are read and rewritten (dynamic partition
-    overwrite); the rest of the table is left as it is. The merged partitions
+    older copy of one of its keys, are rewritten (dynamic partition overwrite),
+    also those that lose all their rows; the rest of the table is left as it is.
+    Read the table with ``read_clean_matches``. The merged partitions
     are staged in ``scratch`` first because a table cannot be overwritten while
     the same job reads it. Returns the hour buckets that were rewritten (one
     per hour the batch spans, so a short list).
@@ -158,25 +212,19 @@ def merge_clean_matches(
     from ladderlake.plans.marts import newest_load, valid_lane
 
     incoming = valid_lane(batch.select(*schemas.RAW_MATCH_COLUMNS)).withColumn(HOUR_COLUMN, hour_bucket("game_start_time"))
-    try:
-        table = read_match_table(spark, path)
-        table.limit(0).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        table = spark.createDataFrame([], MATCH_TABLE_SCHEMA)
+    table = read_clean_matches(spark, path)
     batch_keys = incoming.select(*schemas.MATCH_KEY).distinct()
     moved_from = table.select(*schemas.MATCH_KEY, HOUR_COLUMN).join(batch_keys, schemas.MATCH_KEY, "left_semi")
     hours = incoming.select(HOUR_COLUMN).union(moved_from.select(HOUR_COLUMN)).distinct()
-    touched = sorted(r[0] for r in hours.collect())
-    current = table.where(F.col(HOUR_COLUMN).isin(touched)) if touched else table.limit(0)
+    touched = sorted((r[0] for r in hours.collect()), key=lambda hour: hour or dt.datetime.min)
+    current = table.where(in_hours(touched))
     merged = newest_load(current.drop(HOUR_COLUMN).unionByName(incoming.drop(HOUR_COLUMN)))
     merged.write.mode("overwrite").parquet(scratch)
     staged = spark.read.schema(schemas.RAW_MATCH_SCHEMA).parquet(scratch)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        rows = staged.withColumn(HOUR_COLUMN, hour_bucket("game_start_time"))
+        rows = with_emptied_hours(staged.withColumn(HOUR_COLUMN, hour_bucket("game_start_time")), touched)
         _write_clustered(rows, path, "overwrite", HOUR_COLUMN, ["lane", "champion"], ["match_id", "summoner_puuid"], partitions)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -23,7 +23,7 @@ def stream_clean_matches(spark: SparkSession, folder: str) -> DataFrame:
     root = new_folder(spark, "stream-clean")
     raw = sinks.read_table_stream(spark, folder, "raw_matches", schemas.RAW_MATCH_SCHEMA)
     sinks._run(sinks.clean_matches_stream(raw, f"{root}/table", f"{root}/checkpoint"))
-    return layout.read_match_table(spark, f"{root}/table").select(*schemas.MATCH_FACT_COLUMNS)
+    return layout.read_clean_matches(spark, f"{root}/table").select(*schemas.MATCH_FACT_COLUMNS)
 
 
 def stream_hourly_statistics(spark: SparkSession, folder: str) -> DataFrame:

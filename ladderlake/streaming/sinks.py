@@ -86,7 +86,7 @@ def refresh_hourly_statistics(spark: SparkSession, table: str, touched: list, st
     from ladderlake.functions.time import hour_of_day
 
     if touched:
-        part = layout.read_match_table(spark, table).where(F.col(layout.HOUR_COLUMN).isin(touched))
+        part = layout.read_clean_matches(spark, table).where(layout.in_hours(touched))
         rates = {
             "cs": per_minute("cs", "duration_min"),
             "gold": per_minute("gold", "duration_min"),
@@ -103,10 +103,12 @@ def refresh_hourly_statistics(spark: SparkSession, table: str, touched: list, st
             F.sum("duration_min").alias("s_len"),
             *[agg for k, c in rates.items() for agg in (F.count(c).alias(f"n_{k}"), F.sum(c).alias(f"s_{k}"))],
         )
-        _overwrite_partitions(sums.select(*[f.split()[0] for f in HOUR_SUMS_SCHEMA.split(", ")]), f"{stats_root}/hour_sums", layout.HOUR_COLUMN)
+        sums = sums.select(*[f.split()[0] for f in HOUR_SUMS_SCHEMA.split(", ")])
+        _overwrite_partitions(layout.with_emptied_hours(sums, touched), f"{stats_root}/hour_sums", layout.HOUR_COLUMN)
         starts = part.groupBy(layout.HOUR_COLUMN, "match_id").agg(F.max("game_start_time").alias("last_start"))
-        _overwrite_partitions(starts.select("match_id", "last_start", layout.HOUR_COLUMN), f"{stats_root}/match_starts", layout.HOUR_COLUMN)
-    sums = spark.read.schema(HOUR_SUMS_SCHEMA).parquet(f"{stats_root}/hour_sums")
+        starts = starts.select("match_id", "last_start", layout.HOUR_COLUMN)
+        _overwrite_partitions(layout.with_emptied_hours(starts, touched), f"{stats_root}/match_starts", layout.HOUR_COLUMN)
+    sums = layout.stored_rows(spark, f"{stats_root}/hour_sums", HOUR_SUMS_SCHEMA).where("lane is not null")
     averages = sums.groupBy(hour_of_day(layout.HOUR_COLUMN).alias("game_start_hour"), "lane").agg(
         *[
             F.try_divide(F.sum(f"s_{k}").cast("double"), F.sum(f"n_{k}")).alias(name)
@@ -121,7 +123,7 @@ def refresh_hourly_statistics(spark: SparkSession, table: str, touched: list, st
             )
         ]
     )
-    starts = spark.read.schema(MATCH_STARTS_SCHEMA).parquet(f"{stats_root}/match_starts")
+    starts = layout.stored_rows(spark, f"{stats_root}/match_starts", MATCH_STARTS_SCHEMA).where("last_start is not null")
     per_hour = (
         starts.groupBy("match_id")
         .agg(hour_of_day(F.max("last_start")).alias("game_start_hour"))
@@ -154,17 +156,12 @@ def match_facts_stream(docs_stream: DataFrame, docs_table: str, rejects_table: s
 
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        ingest.match_rejects(batch).write.mode("append").parquet(rejects_table)
+        rejects = ingest.match_rejects(batch)
+        layout.append_once(rejects, rejects_table, rejects.columns)
         decoded = decode_matches(batch.where(F.col("status") == 200))
         usable = decoded.where(F.col("well_formed") & complete_document()).select(*ingest.MATCH_RESPONSE_COLUMNS)
         usable = usable.withColumn("bucket", _bucket("match_id"))
-        try:
-            existing = spark.read.schema(DOC_TABLE_SCHEMA).parquet(docs_table)
-            existing.limit(0).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            existing = spark.createDataFrame([], DOC_TABLE_SCHEMA)
+        existing = layout.stored_rows(spark, docs_table, DOC_TABLE_SCHEMA)
         touched = existing.join(usable.select("bucket").distinct(), "bucket", "left_semi")
         merged = latest_per_key(touched.unionByName(usable), ["match_id"], "fetched_at", [F.col("doc_id").asc_nulls_last()])
         stage = new_folder(spark, f"docs-{epoch}")

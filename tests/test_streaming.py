@@ -54,7 +54,7 @@ def test_clean_stream_in_batches_and_after_restart(spark, small):
         "recursiveFileLookup", "true"
     ).parquet(inbox)
     sinks._run(sinks.clean_matches_stream(stream, f"{root}/table", f"{root}/checkpoint"))
-    got = layout.read_match_table(spark, f"{root}/table").select(*schemas.MATCH_FACT_COLUMNS)
+    got = layout.read_clean_matches(spark, f"{root}/table").select(*schemas.MATCH_FACT_COLUMNS)
     _same(got, marts.clean_matches(raw))
     assert first.count() > 0
 

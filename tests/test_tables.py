@@ -88,7 +88,7 @@ def test_merge_equals_full_rebuild(spark, small):
     path = new_folder(spark, "t-merge")
     layout.overwrite_by_hour(marts.clean_matches(raw.where(F.col("retrieve_time") < split), keep_stamp=True), path)
     layout.merge_clean_matches(spark, path, raw.where(F.col("retrieve_time") >= split), new_folder(spark, "t-stage"))
-    merged = layout.read_match_table(spark, path).select(*schemas.RAW_MATCH_COLUMNS)
+    merged = layout.read_clean_matches(spark, path).select(*schemas.RAW_MATCH_COLUMNS)
     full = marts.clean_matches(raw, keep_stamp=True)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
