@@ -55,13 +55,23 @@ def hash_tree(records: DataFrame) -> list[DataFrame]:
         width *= FANOUT
 
 
+def _met(*keys: str) -> Column:
+    """Whether a row has a counterpart of the same ``keys`` on the other side; each row is one row's counterpart."""
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ours, theirs = ~F.col("in_replica"), F.col("in_replica")
+    nth = F.when(theirs, F.count_if(theirs).over(so_far)).otherwise(F.count_if(ours).over(so_far))
+    return nth <= F.least(F.count_if(ours).over(group), F.count_if(theirs).over(group))
+
+
 def damaged_records(records: DataFrame, replica: DataFrame) -> DataFrame:
-    """The records of ``records`` and ``replica`` that are not the same in both, by file and offset.
+    """The records of ``records`` and ``replica`` that are not the same in both, by file.
 
-    Both are tables as ``archive_layout`` returns them. One row per place:
+    Both are tables as ``archive_layout`` returns them. One row per record:
     ``file``, ``offset``, ``record_id`` and ``state``: changed, missing (from the
-    replica) or extra. A record of another length moves those behind it in its
-    file, and they are reported too. Equal or empty replicas give no row.
+    replica) or extra. Offsets are those in ``records``, of extra ones those in
+    the replica. Records that only moved, behind one of another length or a
+    missing one, are not damaged and not reported. Equal or empty replicas give no row.
     """
     ours, theirs = hash_tree(records), hash_tree(replica)
     wrong = None
@@ -71,8 +81,12 @@ def damaged_records(records: DataFrame, replica: DataFrame) -> DataFrame:
         a, b = sides[0], sides[1].withColumnRenamed("digest", "other")
         wrong = a.join(b, ["file", "node"], "full").where(~F.col("digest").eqNullSafe(F.col("other"))).select("file", F.col("node").alias("above"))
         wrong = saved(wrong, "differing")
-    inside = [r.withColumn("above", F.floor(F.col("offset") / RANGE_BYTES)).join(wrong, ["file", "above"], "left_semi").drop("above") for r in (records, replica)]
-    other = inside[1].select("file", "offset", F.col("record_id").alias("other_id"), F.col("length").alias("other_length"), F.col("digest").alias("other"))
-    state = F.when(F.col("other").isNull(), "missing").when(F.col("digest").isNull(), "extra").otherwise("changed")
-    both = inside[0].join(other, ["file", "offset"], "full").where(~F.col("digest").eqNullSafe(F.col("other")))
-    return both.select("file", "offset", F.coalesce("record_id", "other_id").alias("record_id"), state.alias("state"))
+    inside = [r.withColumn("above", F.floor(F.col("offset") / RANGE_BYTES)).join(wrong, ["file", "above"], "left_semi") for r in (records, replica)]
+    inside = [r.select("file", "offset", "record_id", "digest", F.lit(side).alias("in_replica")) for r, side in zip(inside, (False, True))]
+    rest = inside[0].unionByName(inside[1])
+    for same in (["file", "offset", "digest"], ["file", "record_id", "digest"]):  # in place, then moved
+        rest = rest.withColumn("met", _met(*same)).where("not met").drop("met")
+    rest = rest.withColumn("same_id", _met("file", "record_id"))
+    rest = rest.withColumn("changed", F.col("same_id") | _met("file", "offset", "same_id")).where("not (changed and in_replica)")
+    state = F.when(F.col("changed"), "changed").when(F.col("in_replica"), "extra").otherwise("missing")
+    return rest.select("file", "offset", "record_id", state.alias("state"))

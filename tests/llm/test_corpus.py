@@ -109,6 +109,17 @@ def test_damage_is_located(spark):
     assert damaged_records(ours.limit(0), ours.limit(0)).count() == 0
 
 
+def test_damage_that_moves_records_is_located(spark):
+    pages = [(i, f"http://host/{i}", "x" * (i * 997 % 5000)) for i in range(800)] + [(None, None, "a"), (None, None, "b"), (5, "http://host/5", "again")]
+    kind = "page_id long, url string, html string"
+    ours = archive_layout(spark.createDataFrame(pages, kind), 3)
+    bad = [(i, u, h[:-1] if i in (17, 400) else h) for i, u, h in pages if i != 30] + [(9000, "http://host/9000", "new"), (5, "http://host/5", "again")]
+    got = damaged_records(ours, archive_layout(spark.createDataFrame(bad, kind), 3)).collect()
+    assert sorted((r.record_id, r.state) for r in got) == [(5, "extra"), (17, "changed"), (30, "missing"), (400, "changed"), (9000, "extra")]
+    renamed = ours.withColumn("record_id", F.when(F.col("record_id") == 17, -17).otherwise(F.col("record_id"))).withColumn("digest", F.when(F.col("record_id") == -17, "?").otherwise(F.col("digest")))
+    assert [(r.record_id, r.state) for r in damaged_records(ours, renamed).collect()] == [(17, "changed")]
+
+
 def test_pipeline(spark, sf_small):
     import corpus_pipeline
 
