@@ -1,7 +1,7 @@
 """Finding the items of a benchmark inside documents.
 
-Windows of a text, as long as the items they are held against, get SimHash
-fingerprints of their words. A fingerprint within the radius of an item's
+Windows at every word of a text, three quarters as long as the shortest items
+they are held against, get SimHash fingerprints of their words. A fingerprint within the radius of an item's
 agrees with it, up to a bit or so, in one of four blocks; so four look-ups find
 every fingerprint within the radius. The shingles of each place found are then
 compared with the item's own.
@@ -68,8 +68,7 @@ class ItemIndex:
     """Fingerprints of the items of one class of lengths, at every place, by the blocks near to theirs."""
 
     def __init__(self, items: list[tuple], shortest: int):
-        self.window = min(max(1, shortest * 4 // 5), LONGEST)
-        self.stride = shortest - self.window + 1  # so that each copy of an item holds a whole window
+        self.window = min(max(1, int(shortest * THRESHOLD)), LONGEST)  # a cut copy within the threshold holds a whole window
         prints = [fingerprints(hashes, [(self.window, 1)])[0] for _, hashes in items]
         self.values = np.concatenate(prints)
         self.item = np.repeat(np.arange(len(items)), [len(p) for p in prints])
@@ -126,10 +125,10 @@ class Finder:
         words = split_words(texts, True)
         best: dict[tuple[int, int], tuple] = {}
         of, seen, shingles = words.text_of_word(), set(), _shingles(words.hashes)
-        prints = fingerprints(words.hashes, [(index.window, index.stride) for _, index in self.classes])
+        prints = fingerprints(words.hashes, [(index.window, 1) for _, index in self.classes])
         for (first, index), values in zip(self.classes, prints):
             window, entry = index.within_radius(values)
-            for w, e in zip((window * index.stride).tolist(), entry.tolist()):
+            for w, e in zip(window.tolist(), entry.tolist()):
                 item, text = first + int(index.item[e]), int(of[w])
                 n = len(self.items[item][1])
                 at = max(w - int(index.place[e]), int(words.first[text]))
@@ -140,6 +139,10 @@ class Finder:
                 if n < WORDS:  # too short for shingles: the words themselves, in order
                     similarity = float(np.array_equal(self.items[item][1], words.hashes[at:end]))
                 else:
+                    shared = [k for k, s in enumerate(shingles[at : max(end - WORDS + 1, at)].tolist()) if s in self.bags[item]]
+                    if not shared:
+                        continue
+                    at, end = at + shared[0], at + shared[-1] + WORDS  # a cut copy ends before the item would
                     similarity = weighted_similarity(self.bags[item], _bag(shingles[at:end], end - at))
                 if similarity >= THRESHOLD and similarity > best.get((text, item), (0, 0, 0.0))[2]:
                     best[text, item] = (at - int(words.first[text]), end - at, similarity)

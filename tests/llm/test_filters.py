@@ -1,12 +1,15 @@
 """Toxicity scores, benchmark leaks and licence findings on texts made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from ladderlake.llm.leaks import find_leaks, fingerprints, without_leaks
+from ladderlake.llm.leaks import Finder, find_leaks, fingerprints, weighted_similarity, without_leaks
 from ladderlake.llm.licenses import KNOWN, find_licenses, known_licenses
 from ladderlake.llm.toxicity import best_runs, score_documents, train, without_toxic
+from ladderlake.llm.words import split_words
 
 TEXT = "doc_id long, text string, source string"
 
@@ -81,6 +84,29 @@ def test_leaks_at_every_place(spark):
     assert find_leaks(frame, items.limit(0)).count() == 0 and find_leaks(frame.limit(0), items).count() == 0
 
 
+def test_edited_and_cut_leaks():
+    """Copies that are cut at either end, or have words changed or dropped, and still reach the threshold: measured recall 1."""
+    rng = random.Random(6)
+    words = lambda n: [f"t{rng.randrange(5000)}" for _ in range(n)]
+    items = [words(n) for n in (15, 16, 18, 20, 31, 45, 60, 120, 200) for _ in range(10)]
+    shingles = lambda text: Counter(tuple(text[i : i + 5]) for i in range(len(text) - 4))
+    docs, want, kinds = [], set(), Counter()
+    for k, item in enumerate(items):
+        for kind in ("first words cut", "last words cut", "word dropped", "word changed") * 10:
+            at = rng.randrange(len(item))
+            cut = rng.randint(1, max(1, len(item) // 5))
+            copy = {"first words cut": item[cut:], "last words cut": item[:-cut], "word dropped": item[:at] + item[at + 1 :], "word changed": item[:at] + ["new"] + item[at + 1 :]}[kind]
+            if weighted_similarity(shingles(item), shingles(copy)) >= 0.75:
+                want.add((len(docs), k))
+                kinds[kind] += 1
+            docs.append(" ".join(words(rng.choice([0, 7, 39])) + copy + words(rng.choice([0, 30]))))
+    hashes = split_words(pa.array([" ".join(item) for item in items]), True)
+    finder = Finder([(k, hashes.hashes[a:b]) for k, (a, b) in enumerate(zip(hashes.first, hashes.first[1:]))])
+    got = {(text, finder.items[item][0]) for text, item, *_ in finder.find(pa.array(docs))}
+    assert min(kinds.values()) > 100 and len(kinds) == 4
+    assert len(want & got) / len(want) == 1
+
+
 def test_window_fingerprints_are_majorities_of_bits():
     hashes = np.random.default_rng(1).integers(0, 2**63, 200, dtype=np.uint64)
     most = lambda own: sum(1 << k for k in range(64) if 2 * sum(int(h) >> k & 1 for h in own) > 9)
