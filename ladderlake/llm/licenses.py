@@ -6,6 +6,9 @@ punctuation, white space, copyright lines and equivalent spellings.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ _ISC_WARRANTY = (
     "IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
 )
 
-# Licence names with their whole texts and usual one-line notices.
+# Licence names with their usual one-line notices, and whole texts of the short ones; TEXTS has those of the others.
 KNOWN = [
     (
         "MIT",
@@ -35,6 +38,7 @@ KNOWN = [
         "IN THE SOFTWARE.",
     ),
     ("ISC", f"ISC License\n{_PERMISSION}, provided that the above copyright notice and this permission notice appear in all copies.\n{_ISC_WARRANTY}"),
+    ("ISC", f"ISC License\n{_PERMISSION.replace('and/or', 'and')}, provided that the above copyright notice and this permission notice appear in all copies.\n{_ISC_WARRANTY}"),
     ("0BSD", f"Zero-Clause BSD\n{_PERMISSION}.\n{_ISC_WARRANTY}"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -47,6 +51,28 @@ KNOWN = [
 ]
 
 
+TEXTS = Path(__file__).with_name("license_texts")  # one file a licence, headed by a paragraph with its title
+
+# Other titles that stand above the same text.
+TITLES = {
+    "MIT": ["The MIT License (MIT)", "The MIT License", "MIT License (MIT)"],
+    "ISC": ["The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD License", "BSD Zero Clause License (0BSD)"],
+    "BSD-2-Clause": ["The BSD 2-Clause License", "Simplified BSD License", "BSD License", "The BSD License"],
+    "BSD-3-Clause": ["The BSD 3-Clause License", "New BSD License", "Modified BSD License", "BSD License", "The BSD License"],
+}
+ADDRESS = r"51 Franklin St(reet)?,\s+Fifth\s+Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA"
+OLD_ADDRESS = "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"
+END = "END OF TERMS AND CONDITIONS"  # what follows tells how to apply the licence and is often left out
+
+
+def whole_text_forms(name: str, title: str, body: str) -> set[str]:
+    """The forms in which a licence is handed on: under any title or none, without list numbers, and without what follows its terms."""
+    bodies = {body, re.sub(ADDRESS, OLD_ADDRESS, body), re.sub(r"(?m)^\s*\d\.\s+", "", body)}
+    bodies |= {b[: b.index(END)] + end for b in bodies if END in b for end in ("", END)}
+    return {f"{t}\n{b}" for t in ("", title, title.strip().split("\n")[0], *TITLES.get(name, [])) for b in bodies}
+
+
 def canonical(text: Column) -> Column:
     """The canonical form of one line or text; empty for a copyright line."""
     text = F.lower(text)
@@ -57,8 +83,12 @@ def canonical(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The texts and notices in ``KNOWN``."""
-    return spark.createDataFrame(KNOWN, "license string, text string")
+    """The notices in ``KNOWN``, and the whole texts there and in ``TEXTS`` in all their forms."""
+    whole = [(name, *text.split("\n", 1)) for name, text in KNOWN if "\n" in text]
+    whole += [(path.stem, *path.read_text("utf-8").lstrip().split("\n\n", 1)) for path in sorted(TEXTS.glob("*.txt"))]
+    rows = [(name, text) for name, text in KNOWN if "\n" not in text]
+    rows += [(name, text) for name, title, body in whole for text in sorted(whole_text_forms(name, title, body))]
+    return spark.createDataFrame(rows, "license string, text string")
 
 
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:

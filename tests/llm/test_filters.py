@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from ladderlake.llm.leaks import Finder, find_leaks, fingerprints, weighted_similarity, without_leaks
-from ladderlake.llm.licenses import KNOWN, find_licenses, known_licenses
+from ladderlake.llm.licenses import KNOWN, TEXTS, find_licenses, known_licenses
 from ladderlake.llm.toxicity import best_runs, score_documents, train, without_toxic
 from ladderlake.llm.words import split_words
 
@@ -120,3 +120,17 @@ def test_licenses_in_other_dress(spark):
     docs = [(1, dressed, ""), (2, "text\nreleased under the MIT licence\nmore", ""), (3, mit + " not", ""), (4, None, ""), (5, "Copyright 2020 A", ""), (6, "", ""), (2, "x", "")]
     got = find_licenses(spark.createDataFrame(docs, TEXT), known_licenses(spark)).collect()
     assert sorted(map(tuple, got)) == [(1, "MIT", -1), (2, "MIT", 1)]
+
+
+def test_whole_licenses_under_any_title(spark):
+    body = KNOWN[0][1].split("\n", 1)[1]
+    want = [("MIT", body), ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2001 Someone\n\n" + body)]
+    for path in sorted(TEXTS.glob("*.txt")):
+        text = path.read_text("utf-8")
+        want += [(path.stem, text), (path.stem, text.lstrip().split("\n\n", 1)[1])]
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= {name for name, _ in want}
+    terms = (TEXTS / "Apache-2.0.txt").read_text("utf-8").split("   APPENDIX")[0]
+    want.append(("Apache-2.0", terms))
+    docs = spark.createDataFrame([(i, text, "") for i, (_, text) in enumerate(want)], TEXT)
+    got = find_licenses(docs, known_licenses(spark)).where("line = -1").collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, (name, _) in enumerate(want)]
