@@ -1,14 +1,16 @@
 """Mixing, line repeats, fingerprints, archives and the pipeline."""
 
 import hashlib
+import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from ladderlake.llm.components import connected_components
 from ladderlake.llm.fingerprints import fingerprint_documents
 from ladderlake.llm.fixity import archive_layout, damaged_records
-from ladderlake.llm.lines import near_equal_lines, repeated_lines
+from ladderlake.llm.lines import edited_lines, near_equal_lines, repeated_lines
 from ladderlake.llm.mixing import mix_sources, source_targets
 from ladderlake.sources.folder import read_table
 
@@ -70,6 +72,29 @@ def test_near_equal_lines_at_every_edit(spark):
     assert got == want
 
 
+def test_lines_with_a_changed_word_are_linked(spark):
+    """The links join just the lines that a comparison of all pairs joins."""
+    rng = random.Random(3)
+    lines = []
+    for n in (4, 8, 12, 20, 30, 60) * 6:
+        words = [f"{rng.choice('abcdefgh')}{rng.randrange(60)}word"[: rng.randint(2, 7)] for _ in range(n)]
+        lines.append(" ".join(words))
+        for _ in range(4):
+            text = list(lines[-1] if rng.random() < 0.3 else " ".join(words))
+            for _ in range(rng.randint(1, 9)):
+                at = rng.randrange(len(text))
+                text[at : at + rng.randint(0, 1)] = rng.choice(["", "x", " ", "7"])
+            lines.append("".join(text))
+    lines = spark.createDataFrame(list(enumerate(sorted(set(lines)))), "id long, line string")
+    pairs = lambda line: len({*zip(line.split(" "), [*line.split(" ")[1:], None])})
+    rows = [(r.id, r.line, min(8, (pairs(r.line) - 1) // 3)) for r in lines.collect() if len(r.line) >= 20]
+    frame = spark.createDataFrame(rows, "id long, line string, may int")
+    both = frame.alias("x").join(frame.alias("y"), F.expr("x.id < y.id and least(x.may, y.may) > 1 and levenshtein(x.line, y.line) <= least(x.may, y.may)"))
+    want = both.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    classes = lambda links: {tuple(r) for r in connected_components(links).collect()}
+    assert want.count() > 50 and classes(edited_lines(lines)) == classes(want)
+
+
 def test_line_repeats(spark):
     long = "a line that is long enough to count"
     docs = [(3, f"{long}\nother\n\n", 0), (1, f"first\n{long}!\nother", 0), (2, None, 0), (4, "", 0), (None, long, 0)]
