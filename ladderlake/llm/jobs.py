@@ -15,6 +15,7 @@ from ladderlake.llm.lines import repeated_lines
 from ladderlake.llm.mixing import mix_sources
 from ladderlake.llm.repeats import remove_repeated_passages
 from ladderlake.llm.saved import bound_batches
+from ladderlake.llm.sentences import decode_texts, encode_texts
 from ladderlake.llm.tokens import read_tokens, write_tokens
 from ladderlake.llm.toxicity import score_documents, train, without_toxic
 from ladderlake.session import new_folder
@@ -73,6 +74,24 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return ids.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+SENTENCE_MODEL = "piece_bpe_32k.model"
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them.
+
+    ``agrees`` says whether the sentencepiece library gives the same ids. The model file
+    lies in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], SENTENCE_MODEL), "rb") as f:
+        model = f.read()
+    encoded = encode_texts(_documents(spark, folder), model, check=True)
+    counted = encoded.select(
+        "doc_id", "agrees", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256")
+    )
+    return decode_texts(counted, model).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"), "agrees")
+
+
 HELD_OUT = 2  # of four groups of documents, the one whose labels are not learned from
 
 
