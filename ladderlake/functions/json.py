@@ -8,22 +8,31 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from ladderlake.functions.columns import as_column
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+
 
 def is_well_formed(payload) -> Column:
     """True when the whole text is one well-formed JSON value of any kind (NULL text is False).
 
     The parser ignores what follows a complete value, so the text is checked
-    inside an array and inside an object: nothing can close both early.
+    inside an array and inside an object: nothing can close both early. The
+    second check also refuses what Spark's parser is lenient about, such as
+    single quotes. No value is decoded in either.
     """
     p = as_column(payload)
     alone = F.json_array_length(F.concat(F.lit("["), p, F.lit("]"))) == 1
-    inside = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), p, F.lit("}")))) == 1
-    return F.coalesce(alone & inside, F.lit(False))
+    inside = F.from_json(F.concat(F.lit('{"v":'), p, F.lit("}")), "other boolean, broken string", STRICT)
+    return F.coalesce(alone & inside["broken"].isNull(), F.lit(False))
 
 
 def is_json_object(payload) -> Column:
     """True when the whole text is one well-formed JSON object, False otherwise (NULL text is False)."""
-    return F.coalesce(F.json_object_keys(as_column(payload)).isNotNull(), F.lit(False)) & is_well_formed(payload)
+    return starts_object(payload) & is_well_formed(payload)
+
+
+def starts_object(payload) -> Column:
+    """True when the text begins as a JSON object does."""
+    return F.coalesce(F.ltrim(as_column(payload), F.lit(" \t\r\n")).startswith("{"), F.lit(False))
 
 
 def parse(payload, schema) -> Column:

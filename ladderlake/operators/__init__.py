@@ -1,7 +1,7 @@
 """Reusable DataFrame operators: latest-wins, most-frequent, lookups, responses, paging, unions."""
 
 from ladderlake.operators.dedup import latest_per_key, latest_rows, latest_time, tie_order
-from ladderlake.operators.history import assemble_histories, complete_histories, distinct_ids, newest_pages, parsed_pages
+from ladderlake.operators.history import assemble_histories, complete_histories, dated_histories, distinct_ids, newest_pages, parsed_pages
 from ladderlake.operators.lookup import (
     fallback_lookup,
     fallback_lookup_as_of,
@@ -16,6 +16,7 @@ from ladderlake.operators.union import rank_batches, union_batches
 __all__ = [
     "assemble_histories",
     "complete_histories",
+    "dated_histories",
     "distinct_ids",
     "fallback_lookup",
     "fallback_lookup_as_of",

@@ -31,7 +31,12 @@ def newest_pages(pages: DataFrame) -> DataFrame:
 
 
 def assemble_histories(pages: DataFrame) -> DataFrame:
-    """One row per request: ``complete``, ``pages`` used and the concatenated ``match_ids``.
+    """One row per request: ``complete``, ``pages`` used and the concatenated ``match_ids``."""
+    return dated_histories(pages).drop("fetched_at")
+
+
+def dated_histories(pages: DataFrame) -> DataFrame:
+    """``assemble_histories`` with ``fetched_at``, when the last page used was fetched.
 
     Offsets that are not a multiple of ``count`` are not part of the paging and
     are ignored. The per-request grouping holds one small struct per page; the
@@ -42,7 +47,7 @@ def assemble_histories(pages: DataFrame) -> DataFrame:
     page = page.withColumn("idx", (F.col("start") / F.col("count")).cast("bigint"))
     grouped = page.groupBy(*REQUEST_KEY).agg(
         F.min(F.when(F.col("n_ids") < F.col("count"), F.col("idx"))).alias("last_idx"),
-        F.collect_list(F.struct("idx", F.col("match_ids").alias("ids"))).alias("parts"),
+        F.collect_list(F.struct("idx", F.col("match_ids").alias("ids"), "fetched_at")).alias("parts"),
     )
     usable = F.filter("parts", lambda p: (p["idx"] <= F.col("last_idx")) & p["ids"].isNotNull())
     complete = F.col("last_idx").isNotNull() & (F.size(usable) == F.col("last_idx") + 1)
@@ -52,6 +57,7 @@ def assemble_histories(pages: DataFrame) -> DataFrame:
         complete.alias("complete"),
         F.when(complete, F.col("last_idx") + 1).cast("bigint").alias("pages"),
         F.when(complete, F.flatten(ordered)).alias("match_ids"),
+        F.when(complete, F.array_max(F.transform(usable, lambda p: p["fetched_at"]))).alias("fetched_at"),
     )
     out = requests.join(assembled, REQUEST_KEY, "left")
     return out.select(
@@ -59,6 +65,7 @@ def assemble_histories(pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("complete"), F.lit(False)).alias("complete"),
         "pages",
         "match_ids",
+        "fetched_at",
     )
 
 

@@ -26,6 +26,7 @@ from ladderlake.operators.dedup import latest_per_key
 from ladderlake.operators.history import assemble_histories, distinct_ids
 from ladderlake.operators.lookup import fallback_lookup, fallback_lookup_as_of, newest_lookups
 from ladderlake.operators.responses import successful
+from ladderlake.sources.store import DocumentStore
 from ladderlake.sources.documents import (
     complete_document,
     decode_matches,
@@ -190,6 +191,69 @@ def match_rejects(match_docs: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select("doc_id", "match_id", "status", "reason", "payload")
 
 
+def judge_documents(match_docs: DataFrame) -> DataFrame:
+    """Every response decoded once, written and read back: ``doc`` if it can become
+    participant rows, else the ``reason`` and the whole ``payload``."""
+    from ladderlake.sources.lake import materialize
+
+    decoded = decode_matches(match_docs).withColumn("reason", reject_reason())
+    usable = F.col("reason").isNull()
+    judged = decoded.select(
+        "doc_id", "match_id", "status", "fetched_at", "reason", F.when(usable, F.col("doc")).alias("doc"), F.when(~usable, F.col("payload")).alias("payload")
+    )
+    return materialize(match_docs.sparkSession, judged, "judged-documents")
+
+
+REJECT_COLUMNS = ["doc_id", "match_id", "status", "reason", "payload"]
+REJECTS_TABLE_SCHEMA = "doc_id long, match_id string, status long, reason string, payload string, rejected_at timestamp_ntz"
+
+
+def write_rejects(rejects: DataFrame, rejects_table: str, as_of: dt.datetime, strict: bool = False) -> None:
+    """Append the rejects of the load of ``as_of`` that it has not written yet; ``strict`` raises if there are any."""
+    from ladderlake.sources.tables import append_once
+
+    if strict and not rejects.isEmpty():
+        raise RejectedDocuments("some match documents cannot become participant rows")
+    rows = rejects.select(*REJECT_COLUMNS, ntz(as_of).alias("rejected_at"))
+    append_once(rows, rejects_table, REJECT_COLUMNS, among=F.col("rejected_at") == ntz(as_of), partition_by="rejected_at")
+
+
+def load_participants(match_docs: DataFrame, as_of: dt.datetime, rejects_table: str, strict: bool = False) -> DataFrame:
+    """Participant rows of each match's newest usable document, stamped ``as_of``.
+
+    Responses that cannot become rows go whole to ``rejects_table`` with their reason;
+    with ``strict`` they fail the load instead.
+    """
+    judged = judge_documents(match_docs)
+    write_rejects(judged.where("reason IS NOT NULL"), rejects_table, as_of, strict)
+    return typed_rows(judged, as_of)
+
+
+def typed_rows(judged: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Type-checked participant rows of each match's newest usable document among ``judged``."""
+    newest = latest_per_key(judged.where("reason IS NULL"), ["match_id"], "fetched_at", [F.col("doc_id").asc_nulls_last()])
+    return schemas.enforce_declared_types(flatten_participants(newest, ntz(as_of)), schemas.DECLARED_MATCH_TYPES)
+
+
+def append_load(rows: DataFrame, raw_table: str, as_of: dt.datetime) -> DataFrame:
+    """Append the participant rows that the load of ``as_of`` has not stored yet; the load's rows as stored."""
+    from ladderlake.sources.lake import materialize
+    from ladderlake.sources.tables import MATCH_TABLE_SCHEMA, append_by_hour_clustered, in_range, stored_rows
+
+    spark = rows.sparkSession
+    rows = materialize(spark, rows, "match-rows")
+    # This load's rows lie between its first and last game, so other hours' partitions are not read.
+    first, last = rows.agg(F.min("game_start_time"), F.max("game_start_time")).first()
+
+    def of_this_load() -> DataFrame:
+        table = stored_rows(spark, raw_table, MATCH_TABLE_SCHEMA).where(F.col("retrieve_time") == ntz(as_of))
+        return table.where(in_range(first, last + dt.timedelta(microseconds=1))) if first else table.limit(0)
+
+    already = of_this_load().select(*schemas.MATCH_KEY)
+    append_by_hour_clustered(rows.join(already, schemas.MATCH_KEY, "left_anti"), raw_table)
+    return of_this_load()
+
+
 def usable_documents(match_docs: DataFrame) -> DataFrame:
     """Per match id, the newest status-200 response that is a JSON object holding
     every needed field; ties on ``fetched_at`` go to the smallest ``doc_id``.
@@ -213,44 +277,13 @@ def participant_rows(match_docs: DataFrame, retrieve_time: dt.datetime | Column
     return schemas.enforce_declared_types(rows, schemas.DECLARED_MATCH_TYPES)
 
 
-@dataclass
-class MatchLoad:
-    """What one match load produced: the histories, the ids, the rows and the rejects."""
-
-    histories: DataFrame
-    match_ids: DataFrame
-    rows: DataFrame
-    rejects: DataFrame
-    unresolved: DataFrame
-
-
-def match_load(
-    history_pages: DataFrame,
-    match_docs: DataFrame,
-    retrieve_time: dt.datetime,
-    window: tuple[int, int] | None = None,
-    page_size: int | None = None,
-) -> MatchLoad:
-    """The participant rows of every match listed by a complete history.
-
-    ``window`` restricts the requests to one (start_time, end_time) pair and
-    ``page_size`` to one page size (a backfill pages by a smaller count). Shared
-    match ids are removed before documents are looked up; ids without a usable
-    document are reported in ``unresolved`` and produce no rows.
-    """
-    pages = history_pages
+def requested_pages(history_pages: DataFrame, window: tuple[int, int] | None, page_size: int | None) -> DataFrame:
+    """The pages of one (start_time, end_time) window and page size, where given."""
     if window is not None:
-        pages = pages.where((F.col("start_time") == window[0]) & (F.col("end_time") == window[1]))
+        history_pages = history_pages.where((F.col("start_time") == window[0]) & (F.col("end_time") == window[1]))
     if page_size is not None:
-        pages = pages.where(F.col("count") == page_size)
-    histories = assemble_histories(pages)
-    ids = distinct_ids(histories.where(F.col("complete")))
-    docs = match_docs.join(ids, "match_id", "left_semi")
-    rows = participant_rows(docs, retrieve_time)
-    usable_ids = usable_documents(docs).select("match_id")
-    unresolved = ids.join(usable_ids, "match_id", "left_anti")
-    rejects = match_rejects(docs)
-    return MatchLoad(histories, ids, rows, rejects, unresolved)
+        history_pages = history_pages.where(F.col("count") == page_size)
+    return history_pages
 
 
 def load_counts(entries: DataFrame, enriched: DataFrame, histories: DataFrame) -> DataFrame:
@@ -341,6 +374,11 @@ def store_histories(histories: DataFrame, history_store: str, as_of: dt.datetime
     append_once(complete, history_store, ["key", "payload", "fetched_at"], among=F.col("fetched_at") == ntz(as_of))
 
 
+def as_responses(fetched: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """What ``read_through`` returned, in the columns of stored match responses."""
+    return fetched.select(F.lit(None).cast("bigint").alias("doc_id"), "match_id", "status", ntz(as_of).alias("fetched_at"), "payload")
+
+
 def run_match_load(
     history_pages: DataFrame,
     match_docs: DataFrame,
@@ -351,7 +389,7 @@ def run_match_load(
     window: tuple[int, int] | None = None,
     page_size: int | None = None,
     service=None,
-    match_store: str | None = None,
+    match_store: DocumentStore | None = None,
     strict: bool = False,
 ) -> MatchLoadResult:
     """The match load: complete histories stored, shared ids removed, documents
@@ -367,50 +405,27 @@ def run_match_load(
     """
     from ladderlake.functions.keys import match_key
     from ladderlake.sources.lake import materialize, read_through
-    from ladderlake.sources.tables import MATCH_TABLE_SCHEMA, append_by_hour_clustered, append_once, in_range, stored_rows
 
     spark = history_pages.sparkSession
-    load = match_load(history_pages, match_docs, as_of, window, page_size)
+    histories = assemble_histories(requested_pages(history_pages, window, page_size))
     # The assembled histories feed the store, the id list and the report: write them once.
-    load.histories = materialize(spark, load.histories, "histories")
-    load.match_ids = distinct_ids(load.histories.where(F.col("complete")))
-    store_histories(load.histories, history_store, as_of)
-    docs = match_docs.join(load.match_ids, "match_id", "left_semi")
+    histories = materialize(spark, histories, "histories")
+    complete = histories.where(F.col("complete"))
+    match_ids = distinct_ids(complete)
+    store_histories(histories, history_store, as_of)
+    docs = match_docs.join(match_ids, "match_id", "left_semi")
     if service is not None and match_store is not None:
-        missing = load.match_ids.join(successful(docs).select("match_id"), "match_id", "left_anti")
-        fetched = read_through(spark, missing, match_key("match_id"), match_store, service, as_of)
-        docs = docs.unionByName(
-            fetched.select(
-                F.lit(None).cast("bigint").alias("doc_id"),
-                "match_id",
-                "status",
-                ntz(as_of).alias("fetched_at"),
-                "payload",
-            )
-        )
-    rows = participant_rows(docs, as_of)
-    absent = load.match_ids.join(docs.select("match_id"), "match_id", "left_anti").withColumn("reason", F.lit("no_document"))
-    rejects = match_rejects(docs).unionByName(absent, allowMissingColumns=True)
-    rows = materialize(spark, rows, "match-rows")
-    rejected = materialize(spark, rejects, "match-rejects")
-    if strict and rejected.limit(1).count():
-        raise RejectedDocuments("some match documents cannot become participant rows")
-    append_once(rejected, rejects_table, rejected.columns)
-    # This load's rows lie between its first and last game, so other hours' partitions are not read.
-    first, last = rows.agg(F.min("game_start_time"), F.max("game_start_time")).first()
-
-    def of_this_load() -> DataFrame:
-        table = stored_rows(spark, raw_table, MATCH_TABLE_SCHEMA).where(F.col("retrieve_time") == ntz(as_of))
-        return table.where(in_range(first, last + dt.timedelta(microseconds=1))) if first else table.limit(0)
-
-    already = of_this_load().select(*schemas.MATCH_KEY)
-    append_by_hour_clustered(rows.join(already, schemas.MATCH_KEY, "left_anti"), raw_table)
-    stored = of_this_load().join(load.match_ids, "match_id", "left_semi")
-    complete = load.histories.where(F.col("complete"))
+        missing = match_ids.join(successful(docs).select("match_id"), "match_id", "left_anti")
+        docs = docs.unionByName(as_responses(read_through(spark, missing, match_key("match_id"), match_store, service, as_of), as_of))
+    judged = judge_documents(docs)
+    absent = match_ids.join(judged.select("match_id"), "match_id", "left_anti").withColumn("reason", F.lit("no_document"))
+    rejected = judged.where("reason IS NOT NULL").select(*REJECT_COLUMNS).unionByName(absent, allowMissingColumns=True)
+    write_rejects(rejected, rejects_table, as_of, strict)
+    stored = append_load(typed_rows(judged, as_of), raw_table, as_of).join(match_ids, "match_id", "left_semi")
     report = spark.range(1).select(
         complete.agg(F.coalesce(F.sum(F.size("match_ids")), F.lit(0))).scalar().cast("bigint").alias("history_ids"),
         complete.agg(F.count(F.lit(1))).scalar().alias("players_with_history"),
-        load.match_ids.agg(F.count(F.lit(1))).scalar().alias("distinct_matches"),
+        match_ids.agg(F.count(F.lit(1))).scalar().alias("distinct_matches"),
     )
     per_player = complete.groupBy("puuid").agg(F.sum(F.size("match_ids")).alias("history_ids"))
     return MatchLoadResult(stored.select(*schemas.RAW_MATCH_COLUMNS), rejected, report, per_player)

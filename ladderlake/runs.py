@@ -232,13 +232,16 @@ def json_fields(spark: SparkSession, folder: str) -> DataFrame:
 def match_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Match responses that cannot become participant rows, with the reason, as written to a rejects table."""
     configure(spark)
-    return store.materialize(spark, ingest.match_rejects(tables.match_docs(spark, folder)), "match-rejects")
+    path = new_folder(spark, "match-rejects")
+    judged = ingest.judge_documents(tables.match_docs(spark, folder))
+    ingest.write_rejects(judged.where("reason IS NOT NULL"), path, MATCH_LOAD_AS_OF)
+    return spark.read.schema(ingest.REJECTS_TABLE_SCHEMA).parquet(path).select(*ingest.REJECT_COLUMNS)
 
 
 def participant_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Checked participant rows of each match's newest usable document."""
+    """Checked participant rows of each match's newest usable document; the others go to a rejects table."""
     configure(spark)
-    return ingest.participant_rows(tables.match_docs(spark, folder), MATCH_LOAD_AS_OF)
+    return ingest.load_participants(tables.match_docs(spark, folder), MATCH_LOAD_AS_OF, new_folder(spark, "match-rejects"))
 
 
 def epoch_millis_to_time(spark: SparkSession, folder: str) -> DataFrame:

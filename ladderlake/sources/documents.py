@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake import schemas
-from ladderlake.functions.json import checked_texts, is_json_object, is_well_formed, parse, text_value
+from ladderlake.functions.json import checked_texts, is_json_object, is_well_formed, parse, starts_object, text_value
 from ladderlake.functions.measures import creep_score, duration_minutes
 from ladderlake.functions.time import epoch_millis_to_time
 from ladderlake.operators.responses import successful
@@ -54,15 +54,12 @@ def identity_result() -> Column:
 def decode_matches(match_docs: DataFrame) -> DataFrame:
     """Match responses with ``well_formed`` (the body is JSON) and ``doc``,
     the body decoded with the declared match schema (NULL when it is not an object)."""
-    well_formed = is_well_formed("payload")
-    decoded = F.struct(
-        well_formed.alias("well_formed"),
-        F.when(is_json_object("payload"), parse("payload", schemas.MATCH_PAYLOAD_SCHEMA)).alias("doc"),
-    )
-    # A one-element generator makes the decoded struct a real column: filters and
-    # projections that use ``doc`` many times then read it instead of each
-    # re-parsing the payload (the optimizer would otherwise inline the parse).
-    return match_docs.select("*", F.inline(F.array(decoded)))
+    # A one-element generator makes a computed value a real column: filters and
+    # projections that use it many times then read it instead of each re-parsing
+    # the payload (the optimizer would otherwise inline the parse).
+    checked = match_docs.select("*", F.inline(F.array(F.struct(is_well_formed("payload").alias("well_formed")))))
+    doc = F.when(F.col("well_formed") & starts_object("payload"), parse("payload", schemas.MATCH_PAYLOAD_SCHEMA))
+    return checked.select("*", F.inline(F.array(F.struct(doc.alias("doc")))))
 
 
 def complete_document() -> Column:

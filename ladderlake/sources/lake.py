@@ -25,7 +25,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ladderlake import schemas
 from ladderlake.functions.time import ntz
 from ladderlake.operators.dedup import latest_per_key
+from ladderlake.operators.responses import unexpired
 from ladderlake.session import new_folder
+from ladderlake.sources.store import DocumentStore
 from ladderlake.sources.tables import stored_rows
 
 ANSWER_FIELDS = [StructField("status", LongType(), True), StructField("payload", StringType(), True)]
@@ -41,11 +43,6 @@ def read_documents(spark: SparkSession, path: str, schema: StructType = schemas.
     return stored_rows(spark, path, schema)
 
 
-def newest_documents(store: DataFrame, key: str = "key") -> DataFrame:
-    """The newest stored row per key (the store is at-least-once)."""
-    return latest_per_key(store, [key], "fetched_at", [F.col("payload").asc_nulls_last()])
-
-
 class RecordedService:
     """Answers requests from a table of recorded answers (one per request key).
 
@@ -108,20 +105,18 @@ def read_through(
     spark: SparkSession,
     wanted: DataFrame,
     key: Column,
-    store_path: str,
+    store: DocumentStore,
     service,
     as_of: dt.datetime,
 ) -> DataFrame:
-    """Per wanted row: the newest stored document ('stored'), or the service's
+    """Per wanted row: the newest live stored document ('stored'), or the service's
     answer ('fetched' for status 200, which is appended to the store; 'failed'
     otherwise, with the status and error body, and nothing stored).
 
     Returns the wanted columns plus ``key``, ``source``, ``status`` and ``payload``.
     """
     wanted_k = wanted.withColumn("key", key)
-    # Only wanted keys are compared, so the rest of the store is not shuffled.
-    known = read_documents(spark, store_path).join(wanted_k.select("key").distinct(), "key", "left_semi")
-    stored = newest_documents(known)
+    stored = store.live(wanted_k, as_of)
     hits = wanted_k.join(stored.select("key", "payload"), "key", "inner").select(
         *wanted_k.columns, F.lit("stored").alias("source"), F.lit(200).cast("bigint").alias("status"), "payload"
     )
@@ -136,7 +131,7 @@ def read_through(
     # The result is written before the store grows, so it never sees its own appends.
     result = materialize(spark, hits.unionByName(answered), "read-through")
     good = answers.where(F.col("status") == 200)
-    write_documents(good.select("key", "payload", ntz(as_of).alias("fetched_at")), store_path)
+    store.add(good.select("key", "payload", ntz(as_of).alias("fetched_at")))
     return result
 
 
@@ -157,8 +152,9 @@ def identity_read_through(
     store_path: str,
     service,
     as_of: dt.datetime,
+    lifetime: dt.timedelta = dt.timedelta(days=100),
 ) -> DataFrame:
-    """Per (summonerName, summonerId): a stored identity found by name, else by id
+    """Per (summonerName, summonerId): a live stored identity found by name, else by id
     ('stored'); otherwise the service is asked by name and, only if that fails,
     by id ('fetched', stored under the pair's key with the lookup that hit);
     'failed' when both fail, with nothing stored.
@@ -169,7 +165,14 @@ def identity_read_through(
     from ladderlake.functions.keys import player_key
     from ladderlake.operators.lookup import fallback_lookup
 
-    store = read_documents(spark, store_path, IDENTITY_STORE_SCHEMA)
+    # Only live answers to the wanted lookups are ranked.
+    by_name_or_id = F.array(
+        F.struct(F.lit("name").alias("lookup_by"), F.col("summonerName").alias("lookup_value")),
+        F.struct(F.lit("id").alias("lookup_by"), F.col("summonerId").alias("lookup_value")),
+    )
+    sought = pairs.select(F.inline(by_name_or_id)).distinct()
+    store = unexpired(read_documents(spark, store_path, IDENTITY_STORE_SCHEMA), as_of, lifetime)
+    store = store.join(sought, ["lookup_by", "lookup_value"], "left_semi")
     newest = latest_per_key(store, ["lookup_by", "lookup_value"], "fetched_at", [F.col("payload").asc_nulls_last()])
     found = fallback_lookup(pairs, "summonerName", "summonerId", newest, F.struct(F.col("payload").alias("payload")))
     hits = found.where(F.col("identity").isNotNull()).select(

@@ -44,7 +44,9 @@ def stored_rows(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return df
 
 
-def append_once(rows: DataFrame, path: str, keys: Sequence[str], among: Column | None = None) -> None:
+def append_once(
+    rows: DataFrame, path: str, keys: Sequence[str], among: Column | None = None, partition_by: str | None = None
+) -> None:
     """Append the rows whose ``keys`` (NULLs are equal) the table at ``path`` does not hold yet.
 
     A load that is run again after it stopped then adds nothing twice. ``among``
@@ -55,7 +57,7 @@ def append_once(rows: DataFrame, path: str, keys: Sequence[str], among: Column |
         stored = stored.where(among)
     stored = stored.select(*[F.col(k).alias(f"__{k}") for k in keys])
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
-    rows.join(stored, same, "left_anti").write.mode("append").parquet(path)
+    rows.join(stored, same, "left_anti").write.parquet(path, mode="append", partitionBy=partition_by)
 
 
 def _write_clustered(

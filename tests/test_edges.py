@@ -11,6 +11,7 @@ from ladderlake.functions.json import is_json_object, is_well_formed, string_arr
 from ladderlake.plans import ingest
 from ladderlake.session import new_folder
 from ladderlake.sources import lake
+from ladderlake.sources.store import DocumentStore
 
 PAGE_SCHEMA = (
     "page_id BIGINT, puuid STRING, match_type STRING, start_time BIGINT, end_time BIGINT, start BIGINT, "
@@ -190,11 +191,8 @@ class _CountingFetch:
 def test_read_through_fetches_only_missing_and_retries_failures(spark, tmp_path):
     import os
 
-    store = new_folder(spark, "store-test")
-    lake.write_documents(
-        spark.createDataFrame([("matches/a.json", '{"stored": true}', T)], "key STRING, payload STRING, fetched_at TIMESTAMP_NTZ"),
-        store,
-    )
+    store = DocumentStore(new_folder(spark, "store-test"))
+    store.add(spark.createDataFrame([("matches/a.json", '{"stored": true}', T)], "key STRING, payload STRING, fetched_at TIMESTAMP_NTZ"))
     wanted = spark.createDataFrame([("a",), ("b",), ("c!",)], "match_id STRING")
     service = lake.FetchService(_CountingFetch(str(tmp_path)), "match", parallelism=2)
     from ladderlake.functions import match_key
@@ -206,7 +204,7 @@ def test_read_through_fetches_only_missing_and_retries_failures(spark, tmp_path)
     second = {r.match_id: r.source for r in lake.read_through(spark, wanted, match_key("match_id"), store, service, T).collect()}
     assert second == {"a": "stored", "b": "stored", "c!": "fetched"}
     assert len([f for f in os.listdir(tmp_path) if f.startswith("call-")]) == calls_after_first + 1
-    keys = sorted(r.key for r in lake.read_documents(spark, store).collect())
+    keys = sorted(r.key for r in store.documents(spark).collect())
     assert keys == ["matches/a.json", "matches/b.json", "matches/c!.json"]
 
 
