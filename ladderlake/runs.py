@@ -21,7 +21,7 @@ from ladderlake import functions as fn
 from ladderlake import operators as ops
 from ladderlake import schemas
 from ladderlake.functions.measures import creep_score, duration_minutes
-from ladderlake.plans import ingest, marts
+from ladderlake.plans import ingest, marts, reports
 from ladderlake.session import configure, new_folder
 from ladderlake.sources import lake as store
 from ladderlake.sources import tables as layout
@@ -493,3 +493,43 @@ def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# --- reports -----------------------------------------------------------------------------------
+
+
+def match_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every known match id: who lists it, its document and its rows, and whether to fetch it again."""
+    return reports.match_coverage(history_scan(spark, folder), tables.match_docs(spark, folder), tables.raw_matches(spark, folder))
+
+
+def roster_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Players who joined, left or stayed between consecutive ladder loads, with their ranks."""
+    configure(spark)
+    return reports.roster_churn(tables.roster_snapshots(spark, folder))
+
+
+def ladder_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """What players gained between consecutive ladder loads, beside their recorded games."""
+    return reports.ladder_progress(tables.roster_snapshots(spark, folder), _raw(spark, folder))
+
+
+def identity_renames(spark: SparkSession, folder: str) -> DataFrame:
+    """Name changes of players between identity lookups."""
+    configure(spark)
+    return reports.identity_renames(tables.identity_docs(spark, folder))
+
+
+def early_game_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Surrender rates of early and later games over all days up to each date."""
+    return reports.early_game_trend(_raw(spark, folder))
+
+
+def champion_lane_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Games and win rate per champion and lane."""
+    return reports.champion_lane_matrix(_raw(spark, folder))
+
+
+def champion_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """Games and win rate of each champion against each opponent in its lane."""
+    return reports.champion_matchups(_raw(spark, folder))
