@@ -189,14 +189,18 @@ def _groups(docs: DataFrame, threshold: int) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     hashed = docs.withColumn("text_hash", F.xxhash64("text"))
     profiles = saved(hashed.mapInArrow(_profiles, "doc_id long, text_hash long, n_shingles long, node long, check long"), "profiles")
-    classes = profiles.where("n_shingles > 0").groupBy("node", "check", "n_shingles").agg(F.min("doc_id").alias("first"))
+    classes = profiles.where("n_shingles > 0").groupBy("node", "check", "n_shingles").agg(
+        F.min("doc_id").alias("first"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("text_of")
+    )
 
     sent = docs.mapInArrow(_postings(slice_count(docs)), "slice int, nodes array<long>, counts array<int>, values binary")
     shared = sent.groupBy("slice").applyInArrow(_shared, "node long, shared long").groupBy("node").agg(F.sum("shared").alias("shared"))
     likely = classes.join(shared, "node").where(100 * F.col("shared") >= threshold * F.col("n_shingles"))
     likely = saved(likely, "likely-copies")
     shared = likely.select("node", "shared").dropDuplicates(["node"])
-    texts = docs.join(likely.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    chosen = likely.select(F.col("text_of.doc_id").alias("chosen"), F.col("text_of.text_hash").alias("chosen_hash")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("chosen")) & (F.col("text_hash") == F.col("chosen_hash"))
+    texts = hashed.join(chosen, same, "left_semi").select("doc_id", "text")
     sets = texts.mapInArrow(_sets, "node long, n_shingles long, shingles array<long>, leads array<long>")
     sets = sets.where("n_shingles > 0").dropDuplicates(["node"])
     sets = saved(sets.join(shared, "node").withColumn("common", F.least(F.col("shared") / F.col("n_shingles"), F.lit(1.0))), "sets")

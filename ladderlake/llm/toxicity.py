@@ -75,7 +75,7 @@ def _leads(batches):
             ends = np.cumsum(sizes)
             low = [int(values[e - n]) if n else -1 for e, n in zip(ends, sizes)]
             high = [int(values[e - 1]) if n else -1 for e, n in zip(ends, sizes)]
-            yield pa.RecordBatch.from_arrays([piece["text"], piece["toxic"], pa.array(low, pa.int64()), pa.array(high, pa.int64())], ["text", "toxic", "low", "high"])
+            yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(low, pa.int64()), pa.array(high, pa.int64())], [*piece.schema.names, "low", "high"])
 
 
 def log_odds(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,24 +106,23 @@ def best_runs(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal-scoring runs ``(first, end, score)`` of a sequence, in one pass.
 
     Only words with a positive score can begin or end a run, so the scan steps
-    from one to the next over the running total.
+    from one to the next over the running total. Each run notes the last one
+    before it that begins lower, so that no run is passed twice.
     """
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # first, end, total before it, total at its end
+    found: list[tuple[int, int, float, float, int]] = []  # first, end, total before it, total at its end, last run that begins lower
     for i in np.flatnonzero(scores > 0).tolist():
         first, before, after = i, total[i], total[i + 1]
         while True:
             j = len(found) - 1
-            passed = []
             while j >= 0 and found[j][2] >= before:
-                passed.append(found[j])
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= after:
                 break
             first, before = found[j][0], found[j][2]
             del found[j:]
-        found.append((first, i + 1, before, after))
-    return [(a, b, float(y - x)) for a, b, x, y in found]
+        found.append((first, i + 1, before, after, j))
+    return [(a, b, float(y - x)) for a, b, x, y, _ in found]
 
 
 def surprise(runs: list[tuple[int, int, float]], length: int) -> float:
@@ -169,13 +168,17 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn from at most ``TRAINING_DOCUMENTS`` rows of ``labels(doc_id, toxic)``, those with the least hashes of their ids.
 
     Rows without id or label are left out; a document labelled both ways counts
-    as toxic. Without labelled documents every text scores one half.
+    as toxic. Of the labelled documents that share their least or their greatest
+    shingle, which are mostly near copies, only the one with the least doc_id is
+    learned from. Without labelled documents every text scores one half.
     """
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    sample = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "toxic")
+    sample = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("doc_id", "text", "toxic")
     # Of many copies one is learned from, or their every word would look certain.
-    sample = sample.mapInArrow(_leads, "text string, toxic int, low long, high long").dropDuplicates(["low"]).dropDuplicates(["high"])
+    sample = sample.select(F.col("doc_id").cast("long"), "text", "toxic").mapInArrow(_leads, "doc_id long, text string, toxic int, low long, high long")
+    for lead in ("low", "high"):
+        sample = sample.groupBy(lead).agg(F.min(F.struct("doc_id", "text", "toxic", *{"high"} - {lead})).alias("row")).select("row.*")
     sample = saved(sample.select("text", "toxic"), "labelled")
     totals = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     counts = sample.mapInArrow(_count, "sign long, toxic long, other long").groupBy("sign").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
