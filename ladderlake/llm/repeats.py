@@ -34,13 +34,25 @@ def _places(words) -> np.ndarray:
     return np.arange(len(words.hashes)) - np.repeat(words.first[:-1], words.counts)
 
 
-def _slices_of(values: np.ndarray, slices: int):
-    """The order that groups values by slice, and where each slice begins in it."""
-    to = (values % np.uint64(slices)).astype(np.int32)
+def _slices_of(names: np.ndarray, slices: int):
+    """The order that groups items by the slice that their names fall into, and where each slice begins in it."""
+    to = (names % np.uint64(slices)).astype(np.int32)
     order = np.argsort(to, kind="stable")
     return order, np.searchsorted(to[order], np.arange(slices + 1))
 
 
+def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each value and those after it, ``width`` in all (fewer at the end)."""
+    least, reach = values, 1
+    while reach < width:
+        step = min(reach, width - reach, len(least))
+        if not step:
+            break
+        least = np.minimum(least, np.concatenate([least[step:], np.repeat(least[-1:], step)]))
+        reach += step
+    return least
+
+
 def _blocks(block: int, slices: int):
     """Per piece and slice: the values of all rolling windows, those that stand on a block boundary first."""
     schema = pa.schema([("slice", pa.int32()), ("indexed", pa.int32()), ("values", pa.binary())])
@@ -55,6 +67,11 @@ def _blocks(block: int, slices: int):
                 if not len(values):
                     continue
                 order = np.argsort(~aligned, kind="stable")
+                order = order[np.argsort(values[order], kind="stable")]
+                more = np.zeros(len(order), dtype=bool)  # two places of a value tell as much as a thousand
+                more[2:] = values[order][2:] == values[order][:-2]
+                order = order[~more]
+                order = order[np.argsort(~aligned[order], kind="stable")]
                 values, aligned = values[order], aligned[order]
                 order, cuts = _slices_of(values, slices)
                 kept, aligned = (values[order] // np.uint64(slices)).astype(np.uint32), aligned[order]
@@ -88,6 +105,10 @@ def _runs_to_look_up(length: int, block: int, slices: int, bits: int, hits):
     A run that one piece holds twice is a repeat already: its places are sent as
     found (without values), and its value only once, without a row. So a very
     common passage sends one value a piece for others to meet.
+
+    A run goes to the slice of the least block hash in it. Equal runs still meet
+    there, and neighbouring runs mostly share their slice, so that a passage is
+    found in few slices however many there are.
     """
     schema = pa.schema([("slice", pa.int32()), ("rows", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("places", pa.binary()), ("values", pa.binary())])
 
@@ -104,13 +125,14 @@ def _runs_to_look_up(length: int, block: int, slices: int, bits: int, hits):
                 at = (values % np.uint64(slices)).astype(np.int64)
                 at = at * bits + ((values // np.uint64(slices)).astype(np.uint32) % np.uint32(bits)).astype(np.int64)
                 hit = whole & ((found[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).astype(bool)
+                least = _least_ahead(values, length - block + 1)
                 values, whole = runs(words, length)
                 sums = np.concatenate([[0], np.cumsum(hit)])
                 upto = np.minimum(np.arange(len(hit)) + length - block + 1, len(hit))
                 near = np.flatnonzero(whole & (sums[upto] > sums[:-1]))
                 if not len(near):
                     continue
-                values, places = values[near], _places(words)[near].astype(np.uint32)
+                values, least, places = values[near], least[near], _places(words)[near].astype(np.uint32)
                 names = piece["row"].to_numpy()[words.text_of_word()[near]]
                 order = np.argsort(values, kind="stable")
                 same = np.concatenate([[False], values[order][1:] == values[order][:-1], [False]])
@@ -120,11 +142,12 @@ def _runs_to_look_up(length: int, block: int, slices: int, bits: int, hits):
                 if again.any():
                     own, counts = grouped(names[again])
                     out.append((int(own[0] % slices), own, counts, places[again].tobytes(), None))
-                common = values[order][same[1:] & ~same[:-1]]
-                values = np.concatenate([values[~again], common])
+                common = order[same[1:] & ~same[:-1]]
+                values = np.concatenate([values[~again], values[common]])
+                least = np.concatenate([least[~again], least[common]])
                 places = np.concatenate([places[~again], np.full(len(common), NOWHERE)])
                 names = np.concatenate([names[~again], np.zeros(len(common), np.int64)])
-                order, cuts = _slices_of(values, slices)
+                order, cuts = _slices_of(least, slices)
                 values, places, names = values[order], places[order], names[order]
                 for k in np.flatnonzero(np.diff(cuts)):
                     part = slice(cuts[k], cuts[k + 1])
