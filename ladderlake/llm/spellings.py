@@ -9,26 +9,35 @@ compare the words themselves where both meet.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
+from string import ascii_lowercase
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.llm.saved import saved
-from ladderlake.llm.words import pieces
+from ladderlake.llm.words import mix, pieces
 
-LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))
-RUNS = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")  # runs of LETTERS in UTF-8
+# Latin-1 bytes: A-Z become a-z, all but letters and U+00C0 to U+00FF become blanks.
+LETTERS = bytes(byte if byte >= 0xC0 or chr(byte) in ascii_lowercase else ord(" ") for byte in range(256))
+LETTERS = LETTERS[: ord("A")] + ascii_lowercase.encode() + LETTERS[ord("Z") + 1 :]
+STEP = 0x9E3779B97F4A7C17  # odd, so that it has an inverse modulo 2**64
+BACK = np.uint64(pow(STEP, -1, 2**64))
 KEPT_WORDS = 300_000
 LONG_WORD = 40
 
 
+def words_of(text: str) -> list[bytes]:
+    """The words of a text in Latin-1: maximal runs of a-z and U+00C0 to U+00FF, with A-Z as a-z."""
+    return text.encode("latin-1", "replace").translate(LETTERS).split(b" ")
+
+
 def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n``, its occurrences in all texts: maximal runs of a-z and U+00C0 to U+00FF, with A-Z as a-z.
+    """``word`` and ``n``, its occurrences in all texts; see ``words_of``.
 
     Null texts have no words.
     """
@@ -37,15 +46,15 @@ def count_words(docs: DataFrame) -> DataFrame:
         counts = Counter()
 
         def drain() -> pa.RecordBatch:
-            words = pa.array(counts.keys(), pa.binary()).cast(pa.string())
+            counts.pop(b"", None)
+            words = pa.array([word.decode("latin-1") for word in counts], pa.string())
             batch = pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], names=["word", "n"])
             counts.clear()
             return batch
 
         for batch in batches:
             for part in pieces(batch):
-                text = "\n".join(part.column("text").drop_null().to_pylist())
-                counts.update(RUNS.findall(text.encode().lower()))
+                counts.update(words_of(" ".join(part.column("text").drop_null().to_pylist())))
                 if len(counts) > KEPT_WORDS:
                     yield drain()
         yield drain()
@@ -53,32 +62,71 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _reduced(word: Column, symbols: int) -> Column:
-    return F.translate(word, LETTERS, "".join(chr(ord("a") + crc32(letter.encode()) % symbols) for letter in LETTERS))
-
+def _short_keys(words: list[str], symbols: int, around: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of reduced words, and for each the index of its word.
 
-def _neighbourhood(reduced: Column, symbols: int) -> Column:
-    """The reduced words at most one edit from ``reduced`` that are shorter than it or not after it in order.
-
-    The others need not be made: a pair of words is met from the side of its longer or later one.
+    The reduced word itself comes alone or with all ``around`` it that are one letter
+    shorter, or as long and before it in order. Those after it need not be made: a
+    pair of words is met from the side of its longer or later one.
     """
-    alphabet = F.array(*[F.lit(chr(ord("a") + i)) for i in range(symbols)])
-    places = F.sequence(F.lit(1), F.length(reduced))
-
-    def around(at: Column, symbol: Column) -> Column:
-        return F.concat(F.substring(reduced, F.lit(1), at - 1), symbol, F.substring(reduced, at + 1, F.length(reduced)))
-
-    deleted = F.transform(places, lambda at: around(at, F.lit("")))
-    replaced = F.transform(
-        places,
-        lambda at: F.transform(F.filter(alphabet, lambda s: s < F.substring(reduced, at, F.lit(1))), lambda s: around(at, s)),
-    )
-    return F.array_distinct(F.concat(F.array(reduced), deleted, F.flatten(replaced)))
-
-
-def _ends(word: Column, half: Column) -> Column:
-    """The first and the last ``half`` letters of a word; one edit leaves one of them as it was."""
-    return F.array(F.concat(F.lit("<"), F.left(word, half)), F.concat(F.lit(">"), F.right(word, half)))
+    length = np.fromiter(map(len, words), np.int64, len(words))
+    word = np.repeat(np.arange(len(words)), length)
+    first = np.cumsum(length) - length
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+    symbol = (mix(codes) % np.uint64(symbols)) + np.uint64(1)
+    weights = np.full(LONG_WORD + 2, STEP, dtype=np.uint64)
+    weights[0] = 1
+    weights = np.multiply.accumulate(weights)
+    weight = weights[np.arange(len(word)) - first[word]]
+    term = symbol * weight
+    sums = np.zeros(len(word) + 1, dtype=np.uint64)
+    np.cumsum(term, out=sums[1:])
+    whole = sums[first + length] - sums[first]
+    keys, owners = [whole], [np.arange(len(words))]
+    if around:
+        before = sums[:-1] - sums[first][word]
+        behind = whole[word] - before - term
+        deleted = np.ones(len(word), dtype=bool)  # of equal symbols in a row, taking out the first is enough
+        deleted[1:] = (symbol[1:] != symbol[:-1]) | (word[1:] != word[:-1])
+        keys.append((before + behind * BACK)[deleted])
+        owners.append(word[deleted])
+        for smaller in range(1, symbols):
+            later = symbol > smaller
+            keys.append((whole[word] - term + np.uint64(smaller) * weight)[later])
+            owners.append(word[later])
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def _end_keys(word: str, halves: set[int]) -> list[int]:
+    """Hashes of a long word's beginnings and ends; one edit leaves a half as it was."""
+    return [crc32(part.encode()) << 1 | side for half in halves for side, part in enumerate((word[:half], word[-half:]))]
+
+
+def _keyed(words: DataFrame, symbols: int, around: bool) -> DataFrame:
+    """Each word once for every key under which near words meet it."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("word").to_pylist()
+            short = [i for i, word in enumerate(words) if len(word) <= LONG_WORD + around]
+            found, owners = _short_keys([words[i] for i in short], symbols, around)
+            owners = np.array(short, dtype=np.int64)[owners]
+            ends = [
+                (key, i)
+                for i, word in enumerate(words)
+                if len(word) > LONG_WORD
+                for key in _end_keys(word, {len(word) // 2, (len(word) - around) // 2})
+            ]
+            if ends:
+                found = np.concatenate([found, np.array([key for key, _ in ends], dtype=np.uint64)])
+                owners = np.concatenate([owners, [i for _, i in ends]])
+            order = np.argsort(owners, kind="stable")
+            upto = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(words)))]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(upto), pa.array(found[order].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["word", "n", "keys"])
+
+    keyed = words.select("word", F.col("n").cast("long")).mapInArrow(keys, "word string, n long, keys array<long>")
+    return keyed.select("word", "n", F.explode("keys").alias("key"))
 
 
 def _one_edit(a: Column, b: Column) -> Column:
@@ -112,22 +160,9 @@ def near_words(vocabulary: DataFrame, symbols: int = 8) -> DataFrame:
     number of words. Neighbourhoods of words over 40 letters would be large, so those
     are joined on their unchanged half instead.
     """
-    word, length = F.col("word"), F.length("word")
-    words = vocabulary.where(word.isNotNull())
-    own = F.when(length > LONG_WORD, _ends(word, F.floor(length / 2).cast("int"))).otherwise(F.array(_reduced(word, symbols)))
-    around = F.when(
-        length > LONG_WORD,
-        F.array_union(_ends(word, F.floor(length / 2).cast("int")), _ends(word, F.floor((length - 1) / 2).cast("int"))),
-    ).otherwise(_neighbourhood(_reduced(word, symbols), symbols))
-    # A word of one letter more than LONG_WORD has near words on the other side of that bound.
-    bridge = F.when(length == LONG_WORD + 1, _neighbourhood(_reduced(word, symbols), symbols)).otherwise(F.array().cast("array<string>"))
-
-    def keys(names: Column) -> Column:
-        return F.explode(F.transform(names, lambda name: F.xxhash64(name))).alias("key")
-
-    left = words.select("word", "n", keys(F.concat(around, bridge)))
-    right = words.select(word.alias("near"), F.col("n").alias("near_n"), keys(own))
-    met = left.join(right, "key").where(_one_edit(F.col("word"), F.col("near")))
+    words = vocabulary.where("word IS NOT NULL")
+    near = _keyed(words, symbols, around=False).withColumnsRenamed({"word": "near", "n": "near_n"})
+    met = _keyed(words, symbols, around=True).join(near, "key").where(_one_edit(F.col("word"), F.col("near")))
     first, second = F.struct("word", "n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"))
     pairs = met.select(F.least(first, second).alias("a"), F.greatest(first, second).alias("b")).distinct()
     sides = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("side"))
