@@ -85,7 +85,7 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """
     with open(os.path.join(os.environ["TOKENIZER_DIR"], SENTENCE_MODEL), "rb") as f:
         model = f.read()
-    encoded = encode_texts(_documents(spark, folder), model, check=True)
+    encoded = encode_texts(_documents(spark, folder), model)
     counted = encoded.select(
         "doc_id", "agrees", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256")
     )
@@ -142,8 +142,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def repeat_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the training mix takes them."""
     bound_batches(spark)
-    mixed = mix_sources(docs).where("mix.copies > 0")
-    return mixed.select("*", F.explode(F.array_repeat(F.lit(True), F.col("mix.copies")))).select(docs.columns)
+    # Other columns are passed on under names that clash with nothing.
+    names = [c if c in ("doc_id", "text", "source") else f"other_{i}" for i, c in enumerate(docs.columns)]
+    mixed = mix_sources(docs.toDF(*names)).where("mix.copies > 0")
+    return mixed.select(*names, F.explode(F.array_repeat(F.lit(True), F.col("mix.copies")))).select(*names).toDF(*docs.columns)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,13 +7,14 @@ rows of a matrix, and each step joins the first pair of every row's agenda.
 Segments repeat often, so their ids are kept in a table of bounded size while a
 task runs.
 
-Each batch of texts can also be encoded by the sentencepiece library, to state
-for each text whether both agree.
+New segments of each batch are also encoded by the sentencepiece library, to
+state for each text whether both agree.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -27,7 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ladderlake.llm.words import pieces
 
 SPACE = "▁"  # how a vocabulary writes a blank
-KEPT_SEGMENTS = 200_000
+KEPT_SEGMENTS = 400_000
 SHORT = 24  # characters of a segment whose pairs are joined together with those of others
 
 # Ways to cut a text into segments, finest first. A vocabulary uses the first that cuts none of its pieces.
@@ -64,6 +65,8 @@ class Vocabulary:
         ):
             raise ValueError("the model is not a plain merge-type vocabulary with byte fallback")
         self.library = SentencePieceProcessor(model_proto=model)
+        spec.normalizer_spec.add_dummy_prefix = False
+        self.segment_library = SentencePieceProcessor(model_proto=spec.SerializeToString())
         self.ids = {piece.piece: i for i, piece in enumerate(spec.pieces) if piece.type == kind.NORMAL}
         self.order = {piece: -spec.pieces[i].score for piece, i in self.ids.items()}
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(spec.pieces) if p.type == kind.BYTE}
@@ -74,6 +77,7 @@ class Vocabulary:
         for byte, i in self.byte_ids.items():
             self.surface[i] = bytes([byte])
         self.known: dict[str, bytes] = {}
+        self.differing: set[str] = set()
 
         self.characters = np.full(0x110000, -1, dtype=np.int32)
         for piece, i in self.ids.items():
@@ -145,19 +149,24 @@ class Vocabulary:
                 heappush(agenda, (order[symbols[left] + pair], left, symbols[left] + pair))
         return [symbol for symbol in symbols if symbol]
 
+    def _check(self, segments: list[str]) -> None:
+        """Note the segments to which the library gives other ids."""
+        for segment, ids in zip(segments, self.segment_library.encode(segments, num_threads=1)):
+            if array("i", ids).tobytes() != self.known[segment]:
+                self.differing.add(segment)
+
     def _learn(self, segments: list[str]) -> None:
         """Add the ids of new segments to ``known``: short ones together, long ones and unknown characters singly."""
-        short = [segment for segment in segments if len(segment) <= SHORT]
-        if short:
-            text = "".join([segment.ljust(SHORT, "\0") for segment in short])
-            symbols = self.characters[np.frombuffer(text.encode("utf-32-le"), dtype="<u4")].reshape(-1, SHORT)
+        for width, longer_than in ((SHORT // 2, 0), (SHORT, SHORT // 2)):
+            short = [segment for segment in segments if longer_than < len(segment) <= width]
+            text = "".join([segment.ljust(width, "\0") for segment in short])
+            symbols = self.characters[np.frombuffer(text.encode("utf-32-le"), dtype="<u4")].reshape(-1, width)
             plain = (symbols >= 0).sum(axis=1) == np.fromiter(map(len, short), np.int64, len(short))
             self._join_rows(symbols)
             lengths = (symbols >= 0).sum(axis=1) * 4
             packed = symbols.astype("<i4").tobytes()
-            self.known.update(
-                (segment, packed[i * SHORT * 4 : i * SHORT * 4 + lengths[i]]) for i, segment in enumerate(short) if plain[i]
-            )
+            for i in np.flatnonzero(plain).tolist():
+                self.known[short[i]] = packed[i * width * 4 : i * width * 4 + lengths[i]]
         for segment in segments:
             if segment not in self.known:
                 ids = []
@@ -165,13 +174,16 @@ class Vocabulary:
                     ids.extend([self.ids[symbol]] if symbol in self.ids else map(self.byte_ids.__getitem__, symbol.encode()))
                 self.known[segment] = np.array(ids, dtype="<i4").tobytes()
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of whole texts."""
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
+        """The ids of whole texts, and whether the library agrees with those of all their segments."""
         if len(self.known) > KEPT_SEGMENTS:
             self.known.clear()
         cut = [self.cut.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        self._learn(list(set().union(*cut).difference(self.known)))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, segments)), dtype="<i4") for segments in cut]
+        new = list(set().union(*cut).difference(self.known))
+        self._learn(new)
+        self._check(new)
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, segments)), dtype="<i4") for segments in cut]
+        return ids, [not self.differing or self.differing.isdisjoint(segments) for segments in cut]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids that ``encode`` gave."""
@@ -183,38 +195,24 @@ def _vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
-def _texts(part: pa.RecordBatch) -> list[str]:
-    return part.column("text").fill_null("").to_pylist()
-
+def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
+    """``doc_id``, ``ids`` (array of int) and ``agrees`` of every document.
 
-def encode_texts(docs: DataFrame, model: bytes, check: bool = False) -> DataFrame:
-    """``doc_id`` and ``ids`` (array of int) of every document; ``check`` adds ``agrees``.
-
-    ``agrees`` says whether the sentencepiece library gives the same ids for the whole
-    text. Null and empty texts have no ids. Repeated rows stay; other columns are dropped.
+    ``agrees`` says whether the sentencepiece library gives the same ids for every segment
+    of the text. Null and empty texts have no ids. Repeated rows stay; other columns are dropped.
     """
-    fields = [pa.field("doc_id", pa.int64()), pa.field("ids", pa.list_(pa.int32()))]
-    schema = "doc_id long, ids array<int>"
-    if check:
-        fields.append(pa.field("agrees", pa.bool_()))
-        schema += ", agrees boolean"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model)
         for batch in batches:
             for part in pieces(batch):
-                texts = _texts(part)
-                ids = vocabulary.encode(texts)
+                ids, agrees = vocabulary.encode(part.column("text").fill_null("").to_pylist())
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 values = pa.array(np.concatenate(ids) if ids else [], type=pa.int32())
-                columns = [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), values)]
-                if check:
-                    theirs = vocabulary.library.encode(texts, num_threads=1)
-                    columns.append(pa.array([np.array_equal(a, b) for a, b in zip(ids, theirs)], type=pa.bool_()))
-                yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(fields))
-        vocabulary.known.clear()
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
+                lists = pa.ListArray.from_arrays(pa.array(ends), values)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, pa.array(agrees, pa.bool_())], names=["doc_id", "ids", "agrees"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, agrees boolean")
 
 
 def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:

@@ -29,7 +29,7 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS = 2000  # documents that the dictionary is trained on
 SAMPLE_BYTES = 16 << 10  # of each of them at most
 BLOCK_BYTES = 1 << 20
-KNOWN_WORDS = 4_000_000  # kept encoded in each worker
+KNOWN_WORDS = 1_000_000  # kept encoded in each worker
 
 BLOCKS = "part int, block int, dictionary string, width int, doc_ids array<long>, counts array<long>, offsets array<long>, frames binary"
 

@@ -39,6 +39,7 @@ _CODES = {False: _byte_codes(False), True: _byte_codes(True)}
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[list(BLANKS)] = False
 _powers = {}
+KEPT_POWERS = 1 << 22  # numbers kept for each base; those of longer texts are made anew
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
@@ -48,7 +49,8 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
         have = np.full(max(n, 1 << 16), base, dtype=np.uint64)
         have[0] = 1
         have = np.multiply.accumulate(have)
-        _powers[int(base)] = have
+        if n <= KEPT_POWERS:
+            _powers[int(base)] = have
     return have[:n]
 
 

@@ -26,7 +26,7 @@ def vocabulary(model):
 @settings(max_examples=400, deadline=None)
 @given(text=st.one_of(st.text(max_size=60), st.text(ALPHABET, max_size=60)))
 def test_any_text_equals_the_library(vocabulary, text):
-    ids = vocabulary.encode([text])[0].tolist()
+    ids = vocabulary.encode([text])[0][0].tolist()
     assert ids == vocabulary.library.encode(text)
     assert vocabulary.decode(ids) == vocabulary.library.decode(ids)
 
@@ -36,7 +36,7 @@ def test_encode_and_decode(spark, model, vocabulary):
     texts = ["", None, " ", "x" * 100_000, "the " * 50_000, "漢" * 3000, "-" * 999, "</s> <0x0A>"]
     texts += ["".join(rng.choices(ALPHABET, k=rng.randint(1, 300))) for _ in range(500)]
     docs = spark.createDataFrame([(i // 2, text, [1]) for i, text in enumerate(texts)], "doc_id long, text string, ids array<int>")
-    encoded = encode_texts(docs, model, check=True)
+    encoded = encode_texts(docs, model)
     got = sorted((r.doc_id, r.ids, r.agrees, r.text) for r in decode_texts(encoded, model).collect())
     ids = [vocabulary.library.encode(text or "") for text in texts]
     assert got == sorted((i // 2, one, True, vocabulary.library.decode(one)) for i, one in enumerate(ids))
