@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ladderlake import schemas
+from ladderlake.functions.time import day_bucket
 from ladderlake.operators.dedup import latest_per_key
 from ladderlake.plans import ingest, marts
 from ladderlake.session import new_folder
@@ -14,6 +16,7 @@ from ladderlake.sources import tables as layout
 from ladderlake.sources.documents import complete_document, decode_matches
 
 DOC_BUCKETS = 64
+STREAMED_ROSTER_SCHEMA = StructType([*layout.ROSTER_TABLE_SCHEMA.fields, StructField("load_id", LongType(), True)])
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -21,7 +24,8 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema, max_f
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+    # A stream reads a single file only by a pattern; this one matches no other table's name.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def _run(query: StreamingQuery) -> None:
@@ -184,9 +188,10 @@ def match_facts_stream(docs_stream: DataFrame, docs_table: str, rejects_table: s
 def roster_snapshots_stream(ladder_stream: DataFrame, identity_docs: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Turn each status-200 ladder response into one stamped roster load appended by day.
 
-    Identities are resolved as of each response's own fetch time; the append
-    is skipped for a (league, queue, stamp) already stored, so a replayed batch
-    adds nothing.
+    Identities are resolved as of each response's own fetch time. Rows keep the
+    ``fetch_id`` of their response as ``load_id``: a response already stored is
+    skipped, so a replayed batch adds nothing, and two responses of one instant
+    are two loads however they fall into batches.
     """
     from ladderlake.sources.documents import ladder_entries
 
@@ -194,9 +199,11 @@ def roster_snapshots_stream(ladder_stream: DataFrame, identity_docs: DataFrame,
         spark = batch.sparkSession
         entries = ladder_entries(batch)
         enriched = ingest.enrich_identity_as_of_fetch(entries, identity_docs)
-        rows = ingest.roster_transform(enriched, F.col("fetched_at")).select(*schemas.ROSTER_COLUMNS)
+        rows = ingest.roster_transform(enriched.withColumn("load_id", F.col("fetch_id")), F.col("fetched_at"))
         rows = schemas.enforce_declared_types(rows, schemas.DECLARED_ROSTER_TYPES)
-        layout.append_snapshot_once(spark, rows, table)
+        days = rows.select(day_bucket("retriveTime").alias(layout.DAY_COLUMN)).distinct()
+        stored = layout.stored_rows(spark, table, STREAMED_ROSTER_SCHEMA).join(days, layout.DAY_COLUMN, "left_semi")
+        layout.append_by_day(rows.join(stored.select("load_id").distinct(), "load_id", "left_anti"), table)
 
     return (
         ladder_stream.writeStream.foreachBatch(apply)

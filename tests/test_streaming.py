@@ -102,3 +102,36 @@ def test_roster_stream_loads_each_document_once(spark, small):
     loads = got.select("leauge", "queue", "retriveTime").distinct().count()
     assert loads == entries.select("league", "queue", "fetched_at").distinct().count()
     assert got.count() == entries.count()
+
+
+def test_streams_read_only_their_own_table(spark):
+    from ladderlake.streaming.sinks import read_table_stream
+
+    folder = new_folder(spark, "t-similar-names")
+    for name, n in (("games", 3), ("games_old", 5)):
+        spark.range(n).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    out, at = new_folder(spark, "t-similar-out"), new_folder(spark, "t-similar-at")
+    stream = read_table_stream(spark, folder, "games", "id long")
+    stream.writeStream.format("parquet").option("checkpointLocation", at).trigger(availableNow=True).start(out).awaitTermination()
+    assert spark.read.parquet(out).count() == 3
+
+
+def test_two_ladder_responses_of_one_instant_are_two_loads(spark):
+    """The responses are made up for the test; each comes in a batch of its own, and one comes again."""
+    import datetime as dt
+    import json
+
+    from ladderlake.streaming.sinks import STREAMED_ROSTER_SCHEMA, roster_snapshots_stream
+
+    now = dt.datetime(2026, 3, 1)
+    entry = {"summonerId": "1", "summonerName": "ann", "leaguePoints": 1, "wins": 1, "losses": 1}
+    folder, table, at = (new_folder(spark, f"t-ladder-{name}") for name in ("in", "table", "at"))
+    schema = "fetch_id long, league string, queue string, status long, fetched_at timestamp_ntz, payload string"
+    identities = spark.createDataFrame(
+        [(1, "name", "ann", 200, now, json.dumps({"puuid": "p", "name": "ann", "summonerLevel": 1}))],
+        "lookup_id long, lookup_by string, lookup_value string, status long, fetched_at timestamp_ntz, payload string",
+    )
+    for fetch_id in (1, 2, 2):
+        spark.createDataFrame([(fetch_id, "L", "Q", 200, now, json.dumps({"entries": [entry]}))], schema).write.mode("append").parquet(folder)
+        roster_snapshots_stream(spark.readStream.schema(schema).parquet(folder), identities, table, at).awaitTermination()
+    assert sorted(r.load_id for r in spark.read.schema(STREAMED_ROSTER_SCHEMA).parquet(table).collect()) == [1, 2]
