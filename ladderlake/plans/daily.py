@@ -77,15 +77,30 @@ def load_roster(
     return stored.select(*schemas.ROSTER_COLUMNS)
 
 
-def load_matches(requests: DataFrame, services: Services, root: str, as_of: dt.datetime, strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Append the participant rows of every match that the requested histories list.
+def restore_matches(documents: DataFrame, root: str, as_of: dt.datetime, strict: bool = False) -> DataFrame:
+    """Rebuild the raw matches under ``root`` from stored ``documents`` (``name``, ``payload``), without asking a service.
+
+    Unusable documents go whole to the rejects under their name. Restoring twice with
+    the same ``as_of`` leaves one copy. Returns the restored rows as stored.
+    """
+    named = documents.select(F.col("name").alias("match_id"), F.lit(200).cast("bigint").alias("status"), "payload")
+    judged = ingest.judge_documents(ingest.as_responses(named, as_of))
+    ingest.write_rejects(judged.where("reason IS NOT NULL"), f"{root}/match_rejects", as_of, strict)
+    return ingest.append_load(ingest.typed_rows(judged, as_of), f"{root}/raw_matches", as_of).select(*schemas.RAW_MATCH_COLUMNS)
+
+
+def load_matches(
+    requests: DataFrame, services: Services, root: str, as_of: dt.datetime, strict: bool = False, known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Append the participant rows of every match that the requested histories list, but those in ``known`` (``match_id``).
 
     One player's failed history does not stop the others. Returns the load's rows as
     stored, the failed requests, and the listed ids without a usable document.
     """
     spark = requests.sparkSession
     histories = history_read_through(spark, requests, DocumentStore(f"{root}/histories"), services.histories, as_of)
-    ids = materialize(spark, distinct_ids(histories.where("match_ids IS NOT NULL")), "match-ids")
+    ids = distinct_ids(histories.where("match_ids IS NOT NULL"))
+    ids = materialize(spark, ids if known is None else ids.join(known, "match_id", "left_anti"), "match-ids")
     answers = read_through(spark, ids, match_key("match_id"), DocumentStore(f"{root}/matches"), services.matches, as_of)
     judged = ingest.judge_documents(ingest.as_responses(answers, as_of))
     ingest.write_rejects(judged.where("reason IS NOT NULL"), f"{root}/match_rejects", as_of, strict)

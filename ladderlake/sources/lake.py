@@ -43,6 +43,16 @@ def read_documents(spark: SparkSession, path: str, schema: StructType = schemas.
     return stored_rows(spark, path, schema)
 
 
+def read_json_folder(spark: SparkSession, path: str) -> DataFrame:
+    """``name`` and ``payload`` of every file below ``path``, one document a file.
+
+    ``name`` is the file's place below ``path``; a payload may span lines.
+    """
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    below = F.element_at(F.split(F.col("_metadata.file_path"), f"/{path.rstrip('/').rsplit('/', 1)[-1]}/", 2), -1)
+    return files.select(F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("name"), F.col("value").alias("payload"))
+
+
 class RecordedService:
     """Answers requests from a table of recorded answers (one per request key).
 

@@ -12,7 +12,7 @@ from ladderlake.functions.json import is_well_formed
 from ladderlake.plans import daily, ingest
 from ladderlake.session import new_folder
 from ladderlake.sources.histories import BAD_BODY, HistoryService, RecordedGames, history_read_through, read_pages
-from ladderlake.sources.lake import RecordedService, identity_read_through
+from ladderlake.sources.lake import RecordedService, identity_read_through, read_json_folder
 from ladderlake.sources.store import DocumentStore
 from ladderlake.sources.tables import read_match_table, read_roster_table, stored_rows
 
@@ -187,3 +187,11 @@ def test_lenient_json_is_malformed(spark):
     texts = {'{"a":"b"}': True, "{'a':1}": False, '{"a":"x\ny"}': False, '{"a":{"b":"x\ty"}}': False, '{"a":NaN}': False, "null": True, "[1]": True}
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert {r.t: r.ok for r in df.select("t", is_well_formed(F.col("t")).alias("ok")).collect()} == texts
+
+
+def test_folder_of_json_files(spark, tmp_path):
+    texts = {"a/one.json": '{"x":\n 1}', "Two+ü %41.json": "{}\n", "two.json": "not json"}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    assert {r.name: r.payload for r in read_json_folder(spark, str(tmp_path)).collect()} == texts
