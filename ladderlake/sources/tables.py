@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from ladderlake import schemas
 from ladderlake.functions.time import day_bucket, hour_bucket, ntz
@@ -195,6 +195,41 @@ def read_clean_matches(spark: SparkSession, path: str) -> DataFrame:
     return stored_rows(spark, path, MATCH_TABLE_SCHEMA).where(F.col("lane").isNotNull())
 
 
+HOUR_INDEX = "_match_hours"
+INDEX_PARTS = 16
+INDEX_SCHEMA = StructType(
+    [StructField("match_id", StringType(), True), StructField(HOUR_COLUMN, TimestampNTZType(), True), StructField("part", IntegerType(), True)]
+)
+
+
+def _match_hours(rows: DataFrame) -> DataFrame:
+    return rows.select("match_id", HOUR_COLUMN).distinct().withColumn("part", F.pmod(F.xxhash64("match_id"), F.lit(INDEX_PARTS)).cast("int"))
+
+
+def hours_of_matches(spark: SparkSession, path: str, matches: DataFrame) -> DataFrame:
+    """``(match_id, start_hour, part)``: the hours of the clean table at ``path`` that hold, or once held, these matches.
+
+    Read from the table's index, and of that only the parts that the matches fall into.
+    """
+    wanted = _match_hours(matches.select("match_id", F.lit(None).cast("timestamp_ntz").alias(HOUR_COLUMN))).drop(HOUR_COLUMN)
+    parts = [row[0] for row in wanted.select("part").distinct().collect()]  # at most INDEX_PARTS numbers
+    index = stored_rows(spark, f"{path}/{HOUR_INDEX}", INDEX_SCHEMA).where(F.col("part").isin(parts))
+    return index.join(wanted.select("match_id"), "match_id", "left_semi")
+
+
+def _index_hours(spark: SparkSession, path: str, incoming: DataFrame) -> None:
+    """Add the hours of ``incoming`` to the index; a table without one is read once to make it."""
+    index = f"{path}/{HOUR_INDEX}"
+    entries = _match_hours(incoming)
+    if stored_rows(spark, index, INDEX_SCHEMA).isEmpty():
+        entries = _match_hours(read_clean_matches(spark, path)).union(entries).distinct()
+    else:
+        known = hours_of_matches(spark, path, incoming).select(F.col("match_id").alias("__match"), F.col(HOUR_COLUMN).alias("__hour"))
+        same = (F.col("match_id") == F.col("__match")) & F.col(HOUR_COLUMN).eqNullSafe(F.col("__hour"))
+        entries = entries.join(known, same, "left_anti")
+    entries.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(index)
+
+
 def merge_clean_matches(
     spark: SparkSession, path: str, batch: DataFrame, scratch: str, partitions: int | None = None
 ) -> list[dt.datetime]:
@@ -204,8 +239,11 @@ def merge_clean_matches(
     match), the kept row is the one a full rebuild would keep: blank lanes are
     dropped from the batch first and the newest load wins, ties broken by the
     other columns. Only the hour partitions touched by the batch, or holding an
-    older copy of one of its keys, are rewritten (dynamic partition overwrite),
-    also those that lose all their rows; the rest of the table is left as it is.
+    older copy of one of its matches, are read and rewritten (dynamic partition
+    overwrite), also those that lose all their rows; the rest of the table is left as it is.
+    A small index of the hours of each match, below the table in a folder that
+    its readers skip, says which those are. It is extended before the table, so
+    a merge that stopped can run again, and a full rebuild removes it with the table.
     Read the table with ``read_clean_matches``. The merged partitions
     are staged in ``scratch`` first because a table cannot be overwritten while
     the same job reads it. Returns the hour buckets that were rewritten (one
@@ -214,11 +252,10 @@ def merge_clean_matches(
     from ladderlake.plans.marts import newest_load, valid_lane
 
     incoming = valid_lane(batch.select(*schemas.RAW_MATCH_COLUMNS)).withColumn(HOUR_COLUMN, hour_bucket("game_start_time"))
-    table = read_clean_matches(spark, path)
-    batch_keys = incoming.select(*schemas.MATCH_KEY).distinct()
-    moved_from = table.select(*schemas.MATCH_KEY, HOUR_COLUMN).join(batch_keys, schemas.MATCH_KEY, "left_semi")
-    hours = incoming.select(HOUR_COLUMN).union(moved_from.select(HOUR_COLUMN)).distinct()
+    _index_hours(spark, path, incoming)
+    hours = hours_of_matches(spark, path, incoming).select(HOUR_COLUMN).distinct()
     touched = sorted((r[0] for r in hours.collect()), key=lambda hour: hour or dt.datetime.min)
+    table = read_clean_matches(spark, path)
     current = table.where(in_hours(touched))
     merged = newest_load(current.drop(HOUR_COLUMN).unionByName(incoming.drop(HOUR_COLUMN)))
     merged.write.mode("overwrite").parquet(scratch)

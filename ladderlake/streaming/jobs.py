@@ -41,8 +41,7 @@ def stream_match_facts(spark: SparkSession, folder: str) -> DataFrame:
     root = new_folder(spark, "stream-facts")
     docs = sinks.read_table_stream(spark, folder, "match_docs", MATCH_DOC_SCHEMA)
     sinks._run(sinks.match_facts_stream(docs, f"{root}/docs", f"{root}/rejects", f"{root}/checkpoint"))
-    stored = spark.read.schema(sinks.DOC_TABLE_SCHEMA).parquet(f"{root}/docs")
-    return flatten_participants(decode_matches(stored)).select(*schemas.RAW_MATCH_COLUMNS)
+    return flatten_participants(decode_matches(sinks.newest_documents(spark, f"{root}/docs"))).select(*schemas.RAW_MATCH_COLUMNS)
 
 
 def stream_roster_snapshots(spark: SparkSession, folder: str) -> DataFrame:

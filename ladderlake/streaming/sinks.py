@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ladderlake import schemas
-from ladderlake.functions.time import day_bucket
+from ladderlake.functions.time import day_bucket, hour_bucket
 from ladderlake.operators.dedup import latest_per_key
 from ladderlake.plans import ingest, marts
 from ladderlake.session import new_folder
 from ladderlake.sources import tables as layout
-from ladderlake.sources.documents import complete_document, decode_matches
+from ladderlake.sources.documents import decode_matches
+from ladderlake.sources.lake import materialize
 
-DOC_BUCKETS = 64
 STREAMED_ROSTER_SCHEMA = StructType([*layout.ROSTER_TABLE_SCHEMA.fields, StructField("load_id", LongType(), True)])
 
 
@@ -72,19 +74,37 @@ HOUR_SUMS_SCHEMA = (
     "s_assists BIGINT, n_len BIGINT, s_len DOUBLE, n_cs BIGINT, s_cs DOUBLE, n_gold BIGINT, s_gold DOUBLE, "
     "n_dmg BIGINT, s_dmg DOUBLE, start_hour TIMESTAMP_NTZ"
 )
-MATCH_STARTS_SCHEMA = "match_id STRING, last_start TIMESTAMP_NTZ, start_hour TIMESTAMP_NTZ"
+HOUR_GAMES_SCHEMA = "games BIGINT, start_hour TIMESTAMP_NTZ"
+
+
+def _games_by_last_start(spark: SparkSession, table: str, touched: list) -> DataFrame:
+    """For each of ``touched`` hours, the number of matches whose latest start is in it.
+
+    Nearly every match lies in one hour. Those that also have rows in other hours
+    are looked up there, through the table's index of hours.
+    """
+    clean = layout.read_clean_matches(spark, table)
+    starts = clean.where(layout.in_hours(touched)).select("match_id", "game_start_time")
+    other = layout.hours_of_matches(spark, table, starts).where(~F.coalesce(layout.in_hours(touched), F.lit(False)))
+    other_hours = [row[0] for row in other.select(layout.HOUR_COLUMN).distinct().collect()]
+    if other_hours:
+        elsewhere = clean.where(layout.in_hours(other_hours)).join(other.select("match_id"), "match_id", "left_semi")
+        starts = starts.union(elsewhere.select("match_id", "game_start_time"))
+    last = starts.groupBy("match_id").agg(hour_bucket(F.max("game_start_time")).alias(layout.HOUR_COLUMN))
+    last = last.where(layout.in_hours(touched) & F.col(layout.HOUR_COLUMN).isNotNull())
+    return last.groupBy(layout.HOUR_COLUMN).agg(F.count(F.lit(1)).alias("games")).select("games", layout.HOUR_COLUMN)
 
 
 def refresh_hourly_statistics(spark: SparkSession, table: str, touched: list, stats_root: str) -> None:
     """Bring the hourly statistics up to date after a merge rewrote ``touched`` hour partitions.
 
-    Two small tables partitioned by hour bucket hold per-(hour bucket, lane)
-    sums and counts and per-(hour bucket, match) latest start times. Only the
+    Two small tables partitioned by hour bucket hold sums and counts per lane
+    and the number of matches that start last in the bucket. Only the
     touched buckets are re-aggregated from the clean table (a partition-pruned
     scan), so the cost of a batch follows the batch, not the table. Re-running
     a batch recomputes the same buckets, so a replay leaves the same result.
-    The complete statistics table is then rebuilt from the sums (at most one
-    row per hour bucket and lane) and the per-match start times.
+    The complete statistics table is then rebuilt from these tables, which have
+    at most one row per hour bucket and lane.
     """
     from ladderlake.functions.measures import per_minute
     from ladderlake.functions.time import hour_of_day
@@ -109,9 +129,8 @@ def refresh_hourly_statistics(spark: SparkSession, table: str, touched: list, st
         )
         sums = sums.select(*[f.split()[0] for f in HOUR_SUMS_SCHEMA.split(", ")])
         _overwrite_partitions(layout.with_emptied_hours(sums, touched), f"{stats_root}/hour_sums", layout.HOUR_COLUMN)
-        starts = part.groupBy(layout.HOUR_COLUMN, "match_id").agg(F.max("game_start_time").alias("last_start"))
-        starts = starts.select("match_id", "last_start", layout.HOUR_COLUMN)
-        _overwrite_partitions(layout.with_emptied_hours(starts, touched), f"{stats_root}/match_starts", layout.HOUR_COLUMN)
+        games = _games_by_last_start(spark, table, touched)
+        _overwrite_partitions(layout.with_emptied_hours(games, touched), f"{stats_root}/hour_games", layout.HOUR_COLUMN)
     sums = layout.stored_rows(spark, f"{stats_root}/hour_sums", HOUR_SUMS_SCHEMA).where("lane is not null")
     averages = sums.groupBy(hour_of_day(layout.HOUR_COLUMN).alias("game_start_hour"), "lane").agg(
         *[
@@ -127,13 +146,8 @@ def refresh_hourly_statistics(spark: SparkSession, table: str, touched: list, st
             )
         ]
     )
-    starts = layout.stored_rows(spark, f"{stats_root}/match_starts", MATCH_STARTS_SCHEMA).where("last_start is not null")
-    per_hour = (
-        starts.groupBy("match_id")
-        .agg(hour_of_day(F.max("last_start")).alias("game_start_hour"))
-        .groupBy("game_start_hour")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("games_played"))
-    )
+    games = layout.stored_rows(spark, f"{stats_root}/hour_games", HOUR_GAMES_SCHEMA).where("games is not null")
+    per_hour = games.groupBy(hour_of_day(layout.HOUR_COLUMN).alias("game_start_hour")).agg(F.sum("games").alias("games_played"))
     stats = marts.hourly_sorted(marts.hourly_join(averages, per_hour))
     stats.coalesce(1).write.mode("overwrite").parquet(f"{stats_root}/statistics")
 
@@ -144,38 +158,44 @@ def hourly_statistics_stream(raw_stream: DataFrame, table: str, stats_root: str,
     return clean_matches_stream(raw_stream, table, checkpoint, stats_root)
 
 
-DOC_TABLE_SCHEMA = "doc_id BIGINT, match_id STRING, status BIGINT, fetched_at TIMESTAMP_NTZ, payload STRING, bucket INT"
+DOC_TABLE_SCHEMA = "doc_id BIGINT, match_id STRING, status BIGINT, fetched_at TIMESTAMP_NTZ, payload STRING, digest BIGINT, fetch_day DATE"
+UNUSABLE_DOC_SCHEMA = f"{DOC_TABLE_SCHEMA}, reason STRING"
+DOC_KEY = ["match_id", "fetched_at", "doc_id", "digest"]
 
 
-def _bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(DOC_BUCKETS)).cast("int")
+def _append_documents(docs: DataFrame, path: str) -> None:
+    """Append documents by the day they were fetched, each once; of what is stored, only the keys of those days are read."""
+    rows = docs.withColumns({"digest": F.xxhash64("payload"), "fetch_day": day_bucket("fetched_at")}).dropDuplicates(DOC_KEY)
+    days = [row[0] for row in rows.select("fetch_day").distinct().collect()]
+    among = F.col("fetch_day").isin([day for day in days if day]) | F.col("fetch_day").isNull()
+    layout.append_once(rows, path, DOC_KEY, among=among, partition_by="fetch_day")
+
+
+def newest_documents(spark: SparkSession, docs_table: str) -> DataFrame:
+    """The newest document of each match in a table that ``match_facts_stream`` keeps; ties go to the smallest doc_id.
+
+    The choice is made among keys alone, so payloads of older documents are not shuffled.
+    """
+    docs = layout.stored_rows(spark, docs_table, DOC_TABLE_SCHEMA)
+    newest = latest_per_key(docs.select(*DOC_KEY), ["match_id"], "fetched_at", [F.col("doc_id").asc_nulls_last(), F.col("digest")])
+    newest = newest.select(*[F.col(k).alias(f"__{k}") for k in DOC_KEY])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in DOC_KEY])
+    return docs.join(newest, same, "left_semi").select(*ingest.MATCH_RESPONSE_COLUMNS)
 
 
 def match_facts_stream(docs_stream: DataFrame, docs_table: str, rejects_table: str, checkpoint: str) -> StreamingQuery:
-    """Keep, per match, its newest usable document; unusable ones go to ``rejects_table``.
+    """Append every usable match document to ``docs_table``, and the others with their reason to ``rejects_table``.
 
-    The document table is bucketed by a hash of the match id and only the
-    buckets a batch touches are rewritten (dynamic partition overwrite).
+    Both are partitioned by the day of the fetch, and a replayed batch adds
+    nothing, so a batch costs what it holds. ``newest_documents`` reads the
+    document that counts for each match.
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        rejects = ingest.match_rejects(batch)
-        layout.append_once(rejects, rejects_table, rejects.columns)
-        decoded = decode_matches(batch.where(F.col("status") == 200))
-        usable = decoded.where(F.col("well_formed") & complete_document()).select(*ingest.MATCH_RESPONSE_COLUMNS)
-        usable = usable.withColumn("bucket", _bucket("match_id"))
-        existing = layout.stored_rows(spark, docs_table, DOC_TABLE_SCHEMA)
-        touched = existing.join(usable.select("bucket").distinct(), "bucket", "left_semi")
-        merged = latest_per_key(touched.unionByName(usable), ["match_id"], "fetched_at", [F.col("doc_id").asc_nulls_last()])
-        stage = new_folder(spark, f"docs-{epoch}")
-        merged.write.parquet(stage)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            spark.read.schema(DOC_TABLE_SCHEMA).parquet(stage).write.mode("overwrite").partitionBy("bucket").parquet(docs_table)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        judged = decode_matches(batch).select(*ingest.MATCH_RESPONSE_COLUMNS, ingest.reject_reason().alias("reason"))
+        judged = materialize(batch.sparkSession, judged, f"judged-{epoch}")
+        _append_documents(judged.where("reason IS NULL").drop("reason"), docs_table)
+        _append_documents(judged.where("reason IS NOT NULL"), rejects_table)
 
     return (
         docs_stream.writeStream.foreachBatch(apply)

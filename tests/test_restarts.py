@@ -45,6 +45,27 @@ def test_merge_replaces_an_hour_that_lost_all_its_rows(spark):
     ]
 
 
+def test_merge_reads_only_the_hours_of_its_matches(spark):
+    """A match in two hours counts once, in the later; a merge touches its hours and no others."""
+    hour = dt.timedelta(hours=1)
+    path, stats = new_folder(spark, "t-hours"), new_folder(spark, "t-hours-stats")
+    rows = [("p", "m", T, "TOP", T), ("q", "m", T + 3 * hour, "TOP", T), ("p", "n", T, "TOP", T), ("p", "o", T + 7 * hour, "TOP", T)]
+    layout.overwrite_by_hour(_match_rows(spark, *rows), path)  # a table without an index yet
+    changes = [("r", "n", T + hour, "TOP", T + hour)], [("r", "n", T, "TOP", T + 2 * hour)]
+    want = [{T, T + hour}, {T, T + hour}]
+    for new, hours in zip(changes, want):
+        batch = _match_rows(spark, *new)
+        assert set(layout.merge_clean_matches(spark, path, batch, new_folder(spark, "t-hours-stage"))) == hours
+        refresh_hourly_statistics(spark, path, sorted(hours | {T + 7 * hour, T + 3 * hour}) if new is changes[0] else sorted(hours), stats)
+        rows += new
+        clean = marts.clean_matches(_match_rows(spark, *rows))
+        games = {r.game_start_hour: r.games_played for r in spark.read.parquet(f"{stats}/statistics").collect()}
+        starts = {r.game_start_hour: r.games_played for r in marts.game_statistics(clean).collect()}
+        assert games == starts
+    plan = layout.hours_of_matches(spark, path, batch)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(part" in plan or "PartitionFilters: [(part" in plan or "PartitionFilters: [part" in plan, plan
+
+
 def test_second_match_load_adds_nothing(spark):
     folder = data_dir("sf0.001")
     root = new_folder(spark, "t-twice")

@@ -75,18 +75,24 @@ def test_hourly_stream_matches_batch(spark, small):
 
 def test_match_facts_stream_keeps_newest_usable_document(spark, small):
     docs = tables.match_docs(spark, small)
+    failed = docs.where("status = 200").limit(5).withColumns({"doc_id": -F.col("doc_id"), "status": F.lit(500).cast("long")})
+    docs = docs.unionByName(failed)
     root = new_folder(spark, "s-facts")
     _split(docs, root, "match_docs", 2)
     stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", 1).option(
         "recursiveFileLookup", "true"
     ).parquet(root)
     sinks._run(sinks.match_facts_stream(stream, f"{root}-t/docs", f"{root}-t/rejects", f"{root}-t/checkpoint"))
-    stored = spark.read.schema(sinks.DOC_TABLE_SCHEMA).parquet(f"{root}-t/docs")
+    stored = sinks.newest_documents(spark, f"{root}-t/docs")
     got = flatten_participants(decode_matches(stored)).select(*schemas.RAW_MATCH_COLUMNS)
     want = flatten_participants(ingest.usable_documents(docs)).select(*schemas.RAW_MATCH_COLUMNS)
     _same(got, want)
-    rejects = spark.read.parquet(f"{root}-t/rejects")
+    rejects = spark.read.schema(sinks.UNUSABLE_DOC_SCHEMA).parquet(f"{root}-t/rejects")
+    assert rejects.count() == ingest.match_rejects(docs).count() >= 5
+    # The same input through a new checkpoint adds nothing.
+    sinks._run(sinks.match_facts_stream(stream, f"{root}-t/docs", f"{root}-t/rejects", f"{root}-t/again"))
     assert rejects.count() == ingest.match_rejects(docs).count()
+    assert spark.read.schema(sinks.DOC_TABLE_SCHEMA).parquet(f"{root}-t/docs").groupBy("doc_id").count().where("count > 1").count() == 0
 
 
 def test_roster_stream_loads_each_document_once(spark, small):
