@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlake.functions.time import ntz
@@ -77,33 +77,29 @@ def fallback_lookup_as_of(
     """Like ``fallback_lookup``, but each entry sees only status-200 answers fetched
     not after its own ``time_col`` (an as-of lookup), newest first.
 
-    The as-of search runs on the distinct (time, name, id) triples, so entries
-    repeated inside a document cost one search, and is joined back by equality.
+    Answers and askers of one name (or id) are sorted by time together, and each
+    asker takes the last answer before it, so the work grows with their number
+    however often a player is loaded or looked up.
     """
     ok = successful(lookups)
-    triples = entries.select(F.col(time_col).alias("__t"), F.col(name_col).alias("__n"), F.col(id_col).alias("__i")).distinct()
 
-    def candidates(kind: str, entry_col: str) -> DataFrame:
-        a = ok.where(F.col(by_col) == kind).select(
-            F.col(value_col).alias("__v"),
-            F.struct(F.lit(kind == "name").alias("by_name"), F.col(lookup_time_col).alias("at"), -F.col(lookup_id_col)).alias("__order"),
-            F.struct(F.lit(kind).alias("matched_by"), result.alias("identity")).alias("__found"),
+    def last_answer(kind: str, entry_col: str) -> DataFrame:
+        found = F.struct(F.lit(kind).alias("matched_by"), result.alias("identity"))
+        answers = ok.where(F.col(by_col) == kind).select(
+            F.col(value_col).alias("__value"), F.col(lookup_time_col).alias("__at"), F.lit(False).alias("__asks"), F.col(lookup_id_col).alias("__id"), found.alias("__found")
         )
-        return triples.join(a, (triples[entry_col] == a["__v"]) & (a["__order.at"] <= triples["__t"]), "inner")
-
-    # A name answer beats an id answer, then the newest wins, then the smallest lookup id.
-    both = candidates("name", "__n").unionByName(candidates("id", "__i"))
-    best = both.groupBy("__t", "__n", "__i").agg(F.max_by("__found", "__order").alias("__best"))
-    resolved = best.select("__t", "__n", "__i", "__best.*")
-    # A missing name or id equals itself here, so such entries keep what their other field found.
-    cond = (
-        entries[time_col].eqNullSafe(resolved["__t"])
-        & entries[name_col].eqNullSafe(resolved["__n"])
-        & entries[id_col].eqNullSafe(resolved["__i"])
-    )
-    return entries.join(resolved, cond, "left").select(
-        *[entries[c] for c in entries.columns], resolved["matched_by"], resolved["identity"]
-    )
+        askers = entries.select(F.col(entry_col).alias("__value"), F.col(time_col).alias("__at"), F.lit(True).alias("__asks")).distinct()
+        # Of answers of one instant, the one with the smallest id comes last and so counts.
+        so_far = Window.partitionBy("__value").orderBy("__at", "__asks", F.col("__id").desc_nulls_first())
+        carried = answers.unionByName(askers, allowMissingColumns=True).where("__value IS NOT NULL AND __at IS NOT NULL")
+        carried = carried.withColumn("__found", F.last("__found", ignorenulls=True).over(so_far)).where("__asks")
+        return carried.select(F.col("__value").alias(f"__{kind}"), F.col("__at").alias(f"__{kind}_at"), F.col("__found").alias(f"__by_{kind}"))
+
+    by_name, by_id = last_answer("name", name_col), last_answer("id", id_col)
+    joined = entries.join(by_name, (entries[name_col] == by_name["__name"]) & (entries[time_col] == by_name["__name_at"]), "left")
+    joined = joined.join(by_id, (entries[id_col] == by_id["__id"]) & (entries[time_col] == by_id["__id_at"]), "left")
+    best = F.coalesce("__by_name", "__by_id")
+    return joined.select(*[entries[c] for c in entries.columns], best["matched_by"].alias("matched_by"), best["identity"].alias("identity"))
 
 
 def mark_stored(wanted: DataFrame, stored: DataFrame, keys: Sequence[str], flag: str = "stored") -> DataFrame:

@@ -123,12 +123,13 @@ def read_through(
     answer ('fetched' for status 200, which is appended to the store; 'failed'
     otherwise, with the status and error body, and nothing stored).
 
-    Returns the wanted columns plus ``key``, ``source``, ``status`` and ``payload``.
+    Returns the wanted columns plus ``key``, ``source``, ``status``, ``payload`` and
+    ``fetched_at``, which is ``as_of`` for what was fetched now and NULL for failures.
     """
     wanted_k = wanted.withColumn("key", key)
     stored = store.live(wanted_k, as_of)
-    hits = wanted_k.join(stored.select("key", "payload"), "key", "inner").select(
-        *wanted_k.columns, F.lit("stored").alias("source"), F.lit(200).cast("bigint").alias("status"), "payload"
+    hits = wanted_k.join(stored, "key", "inner").select(
+        *wanted_k.columns, F.lit("stored").alias("source"), F.lit(200).cast("bigint").alias("status"), "payload", "fetched_at"
     )
     misses = wanted_k.join(stored.select("key"), "key", "left_anti")
     answers = materialize(spark, service.answer(misses), "answers")
@@ -137,6 +138,7 @@ def read_through(
         F.when(F.col("status") == 200, F.lit("fetched")).otherwise(F.lit("failed")).alias("source"),
         "status",
         "payload",
+        F.when(F.col("status") == 200, ntz(as_of)).alias("fetched_at"),
     )
     # The result is written before the store grows, so it never sees its own appends.
     result = materialize(spark, hits.unionByName(answered), "read-through")
@@ -169,7 +171,7 @@ def identity_read_through(
     by id ('fetched', stored under the pair's key with the lookup that hit);
     'failed' when both fail, with nothing stored.
 
-    Returns ``summonerName, summonerId, source, status, payload``. Each round of
+    Returns ``summonerName, summonerId, source, status, payload, fetched_at``. Each round of
     service answers is written once before it is used.
     """
     from ladderlake.functions.keys import player_key
@@ -184,13 +186,14 @@ def identity_read_through(
     store = unexpired(read_documents(spark, store_path, IDENTITY_STORE_SCHEMA), as_of, lifetime)
     store = store.join(sought, ["lookup_by", "lookup_value"], "left_semi")
     newest = latest_per_key(store, ["lookup_by", "lookup_value"], "fetched_at", [F.col("payload").asc_nulls_last()])
-    found = fallback_lookup(pairs, "summonerName", "summonerId", newest, F.struct(F.col("payload").alias("payload")))
+    found = fallback_lookup(pairs, "summonerName", "summonerId", newest, F.struct("payload", "fetched_at"))
     hits = found.where(F.col("identity").isNotNull()).select(
         "summonerName",
         "summonerId",
         F.lit("stored").alias("source"),
         F.lit(200).cast("bigint").alias("status"),
         F.col("identity.payload").alias("payload"),
+        F.col("identity.fetched_at").alias("fetched_at"),
     )
     misses = found.where(F.col("identity").isNull()).select("summonerName", "summonerId")
     by_name = materialize(
@@ -214,6 +217,7 @@ def identity_read_through(
                 F.when(F.col("status") == 200, F.lit("fetched")).otherwise(F.lit("failed")).alias("source"),
                 "status",
                 F.when(F.col("status") == 200, F.col("payload")).alias("payload"),
+                F.when(F.col("status") == 200, ntz(as_of)).alias("fetched_at"),
             )
         ),
         "identity-read-through",

@@ -3,7 +3,8 @@
 Documents are ``(key, payload, fetched_at)`` rows, partitioned by a hash of the
 key and by the day they were fetched. A lookup reads only the days that can hold
 live documents and the parts that its keys fall into. Expired documents are
-never returned; removing their folders is left to the storage's own lifecycle rules.
+never returned. ``ladderlake.plans.renewal`` moves the live ones to new stores;
+removing old folders is left to the storage's own lifecycle rules.
 """
 
 from __future__ import annotations
@@ -44,6 +45,11 @@ class DocumentStore:
         # Rebalancing gives each folder few files, and a folder with much data several of them.
         rows.hint("rebalance", "part", "fetch_day").write.mode("append").partitionBy("part", "fetch_day").parquet(self.path)
 
+    def unexpired(self, spark: SparkSession, as_of: dt.datetime) -> DataFrame:
+        """Every live document, with its partition columns; only days that can hold one are read."""
+        rows = stored_rows(spark, self.path, TABLE_SCHEMA).where(F.col("fetch_day") >= F.lit((as_of - self.lifetime).date()))
+        return unexpired(rows, as_of, self.lifetime)
+
     def live(self, wanted: DataFrame, as_of: dt.datetime) -> DataFrame:
         """The newest live document of each ``key`` in ``wanted``; ties go to the first payload in order.
 
@@ -52,9 +58,7 @@ class DocumentStore:
         spark = wanted.sparkSession
         keys = wanted.select("key").distinct()
         touched = [row[0] for row in keys.select(self._part()).distinct().collect()]  # at most ``parts`` numbers
-        rows = stored_rows(spark, self.path, TABLE_SCHEMA)
-        rows = rows.where((F.col("fetch_day") >= F.lit((as_of - self.lifetime).date())) & F.col("part").isin(touched))
-        found = unexpired(rows, as_of, self.lifetime).select(*COLUMNS).join(keys, "key", "left_semi")
+        found = self.unexpired(spark, as_of).where(F.col("part").isin(touched)).select(*COLUMNS).join(keys, "key", "left_semi")
         return latest_per_key(found, ["key"], "fetched_at", [F.col("payload").asc_nulls_last()])
 
     def documents(self, spark: SparkSession) -> DataFrame:
