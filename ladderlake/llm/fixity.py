@@ -73,6 +73,7 @@ def damaged_records(records: DataFrame, replica: DataFrame) -> DataFrame:
     the replica. Records that only moved, behind one of another length or a
     missing one, are not damaged and not reported. Equal or empty replicas give no row.
     """
+    records, replica = saved(records, "layout"), saved(replica, "layout")  # narrow rows; each step would else hash all records again
     ours, theirs = hash_tree(records), hash_tree(replica)
     wrong = None
     for sides in reversed(list(zip(ours, theirs))):  # from the highest level that both have

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spellings that mean the same in a licence, each with the one that is kept.
-SPELLINGS = {"licence": "license", "sub-license": "sublicense", "non-commercial": "noncommercial", "organisation": "organization", "whilst": "while", "https": "http", "version": "v"}
+SPELLINGS = {"licence": "license", "sub-license": "sublicense", "non-commercial": "noncommercial", "organisation": "organization", "whilst": "while", "https": "http"}
+VERSION = r"\bv(ersion)? ?(?=\d)"  # "version 2", "v 2" and "v2" mean the same
 
 _PERMISSION = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
 _ISC_WARRANTY = (
@@ -23,7 +24,7 @@ _ISC_WARRANTY = (
     "IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
 )
 
-# Licence names with their usual one-line notices, and whole texts of the short ones; TEXTS has those of the others.
+# Whole texts of the short licences; TEXTS has those of the others.
 KNOWN = [
     (
         "MIT",
@@ -40,16 +41,37 @@ KNOWN = [
     ("ISC", f"ISC License\n{_PERMISSION}, provided that the above copyright notice and this permission notice appear in all copies.\n{_ISC_WARRANTY}"),
     ("ISC", f"ISC License\n{_PERMISSION.replace('and/or', 'and')}, provided that the above copyright notice and this permission notice appear in all copies.\n{_ISC_WARRANTY}"),
     ("0BSD", f"Zero-Clause BSD\n{_PERMISSION}.\n{_ISC_WARRANTY}"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
 
+# What one-line notices call each licence.
+NAMES = {
+    "0BSD": ["Zero-Clause BSD License", "BSD Zero Clause License"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPL version 3"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License", 'Apache License, Version 2.0 (the "License")'],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "Modified BSD License"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL version 2", "GPL version 2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL version 3", "GPL version 3"],
+    "ISC": ["ISC License"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL version 2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL version 3"],
+    "MIT": ["MIT License", "MIT License (MIT)"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
+}
+OPENINGS = ["", *(f"This {thing} is " for thing in ("work", "project", "software", "program", "library", "package", "file", "code", "document"))]
+GRANTS = ["licensed", "released", "distributed", "available", "made available", "published"]
+
+
+def notices() -> list[tuple[str, str]]:
+    """One-line notices with their licence: every opening and grant with each name, and the identifiers in file headers."""
+    lines = [(name, f"{opening}{grant} under {the}{called}.") for name, all_names in NAMES.items() for called in all_names for the in ("the ", "") for opening in OPENINGS for grant in GRANTS]
+    lines += [(name, f"SPDX-License-Identifier: {name}{more}") for name in NAMES for more in ("", "-only")]
+    return lines + [("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.")]
+
 
 TEXTS = Path(__file__).with_name("license_texts")  # one file a licence, headed by a paragraph with its title
 
@@ -78,16 +100,15 @@ def canonical(text: Column) -> Column:
     text = F.lower(text)
     for spelling, kept in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(kept))
-    plain = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    plain = F.regexp_replace(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), VERSION, "v ")
     return F.when(plain.rlike(r"^(c )?copyright |^c \d{4} |^all rights reserved"), F.lit("")).otherwise(plain)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The notices in ``KNOWN``, and the whole texts there and in ``TEXTS`` in all their forms."""
-    whole = [(name, *text.split("\n", 1)) for name, text in KNOWN if "\n" in text]
+    """All ``notices``, and the whole texts in ``KNOWN`` and ``TEXTS`` in all their forms."""
+    whole = [(name, *text.split("\n", 1)) for name, text in KNOWN]
     whole += [(path.stem, *path.read_text("utf-8").lstrip().split("\n\n", 1)) for path in sorted(TEXTS.glob("*.txt"))]
-    rows = [(name, text) for name, text in KNOWN if "\n" not in text]
-    rows += [(name, text) for name, title, body in whole for text in sorted(whole_text_forms(name, title, body))]
+    rows = notices() + [(name, text) for name, title, body in whole for text in sorted(whole_text_forms(name, title, body))]
     return spark.createDataFrame(rows, "license string, text string")
 
 

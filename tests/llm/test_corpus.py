@@ -134,6 +134,19 @@ def test_damage_is_located(spark):
     assert damaged_records(ours.limit(0), ours.limit(0)).count() == 0
 
 
+def test_damage_equals_a_comparison_of_all_records(spark):
+    """Replicas with random changes, losses and additions of records, against plain sets of records."""
+    rng = random.Random(8)
+    pages = {i: "x" * rng.randrange(9000) + str(i) for i in range(600)}
+    copy = {i: html[:-1] + "?" if rng.random() < 0.05 else html for i, html in pages.items() if rng.random() > 0.03}
+    copy |= {i: f"new {i}" for i in range(1000, 1012)}
+    layout = lambda held: archive_layout(spark.createDataFrame([(i, f"http://host/{i}", h) for i, h in held.items()], "page_id long, url string, html string"), 2)
+    want = {(i, "missing") for i in pages.keys() - copy.keys()} | {(i, "extra") for i in copy.keys() - pages.keys()}
+    want |= {(i, "changed") for i in pages.keys() & copy.keys() if pages[i] != copy[i]}
+    got = damaged_records(layout(pages), layout(copy)).collect()
+    assert len(got) == len(want) and {(r.record_id, r.state) for r in got} == want
+
+
 def test_damage_that_moves_records_is_located(spark):
     pages = [(i, f"http://host/{i}", "x" * (i * 997 % 5000)) for i in range(800)] + [(None, None, "a"), (None, None, "b"), (5, "http://host/5", "again")]
     kind = "page_id long, url string, html string"

@@ -1,13 +1,14 @@
 """Toxicity scores, benchmark leaks and licence findings on texts made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
 from ladderlake.llm.leaks import Finder, find_leaks, fingerprints, weighted_similarity, without_leaks
-from ladderlake.llm.licenses import KNOWN, TEXTS, find_licenses, known_licenses
+from ladderlake.llm.licenses import KNOWN, TEXTS, find_licenses, known_licenses, notices
 from ladderlake.llm.toxicity import best_runs, score_documents, train, without_toxic
 from ladderlake.llm.words import split_words
 
@@ -122,6 +123,23 @@ def test_licenses_in_other_dress(spark):
     assert sorted(map(tuple, got)) == [(1, "MIT", -1), (2, "MIT", 1)]
 
 
+def test_notices_equal_a_plain_comparison_of_words(spark):
+    """Every line is held against every notice, as words without case or punctuation; versions may be written in any way."""
+    def words(line):
+        line = re.sub(r"[\W_]+", " ", line.lower().replace("licence", "license")).strip()
+        return re.sub(r"\b(version |version|v |v)(?=\d)", "v", line)
+
+    lines = [
+        'Licensed under the Apache License, Version 2.0 (the "License");', "Licensed under the Apache License, v2.0", "licensed under the apache licence v 2.0!", "# SPDX-License-Identifier: MIT",
+        "This project is licensed under the GNU General Public License, version 3.", "Released under GPL v3.", "Licensed under conversion 2.", "This program is released under the GPL conversion 3.",
+        "Licensed under CC BY-SA 4.0.", "Licensed under CC BY 4.0.", "Licensed under the MIT License and more", "version", "",
+    ]
+    known = {words(text): name for name, text in notices()}
+    want = [(7, known[words(line)], i) for i, line in enumerate(lines) if words(line) in known]
+    got = find_licenses(spark.createDataFrame([(7, "\n".join(lines), "")], TEXT), known_licenses(spark)).collect()
+    assert sorted(map(tuple, got)) == sorted(want) and len(want) == 8
+
+
 def test_whole_licenses_under_any_title(spark):
     body = KNOWN[0][1].split("\n", 1)[1]
     want = [("MIT", body), ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2001 Someone\n\n" + body)]
