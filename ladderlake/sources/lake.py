@@ -50,7 +50,9 @@ def read_json_folder(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     below = F.element_at(F.split(F.col("_metadata.file_path"), f"/{path.rstrip('/').rsplit('/', 1)[-1]}/", 2), -1)
-    return files.select(F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("name"), F.col("value").alias("payload"))
+    documents = files.select(F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("name"), F.col("value").alias("payload"))
+    # Spark gives a task about 30 files, however small; a job over very many of them would then write as many small files.
+    return documents.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 class RecordedService:
