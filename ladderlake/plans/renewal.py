@@ -34,7 +34,7 @@ def renew_stores(
     """
     spark = matches.sparkSession
     for name in ("matches", "histories"):
-        DocumentStore(f"{new_root}/{name}", lifetime).add(DocumentStore(f"{root}/{name}", lifetime).unexpired(spark, as_of))
+        DocumentStore(f"{new_root}/{name}", lifetime).add_unexpired(spark, DocumentStore(f"{root}/{name}", lifetime), as_of)
     identities = read_documents(spark, f"{root}/identities", IDENTITY_STORE_SCHEMA)
     unexpired(identities, as_of, lifetime).write.mode("append").parquet(f"{new_root}/identities")
 

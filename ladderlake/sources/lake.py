@@ -109,7 +109,7 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     instead of re-running the plan that produced them (which may call a service).
     """
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -133,7 +133,7 @@ def read_through(
     hits = wanted_k.join(stored, "key", "inner").select(
         *wanted_k.columns, F.lit("stored").alias("source"), F.lit(200).cast("bigint").alias("status"), "payload", "fetched_at"
     )
-    misses = wanted_k.join(stored.select("key"), "key", "left_anti")
+    misses = wanted_k.join(store.live_keys(wanted_k, as_of), "key", "left_anti")
     answers = materialize(spark, service.answer(misses), "answers")
     answered = answers.select(
         *wanted_k.columns,
@@ -142,8 +142,8 @@ def read_through(
         "payload",
         F.when(F.col("status") == 200, ntz(as_of)).alias("fetched_at"),
     )
-    # The result is written before the store grows, so it never sees its own appends.
-    result = materialize(spark, hits.unionByName(answered), "read-through")
+    # What was found is written before the store grows, so it never sees its own appends; the answers are written already.
+    result = materialize(spark, hits, "read-through").unionByName(answered)
     good = answers.where(F.col("status") == 200)
     store.add(good.select("key", "payload", ntz(as_of).alias("fetched_at")))
     return result

@@ -50,3 +50,15 @@ def test_renewed_stores(spark):
     again = renew_stores(matches, players, Services(lookups, None, documents), first, second, NOW)
     assert documents.asked == [("m3",)]
     assert {r.id for r in again.collect() if r.source == "failed"} == {"m3", "4"} and again.where("source = 'fetched'").count() == 0
+
+
+def test_looking_for_live_keys_reads_no_payload(spark):
+    store = DocumentStore(new_folder(spark, "t-keys"))
+    rows = [("a", "one", NOW), ("a", "two", NOW), ("old", "x", NOW - 101 * dt.timedelta(days=1)), (None, "y", NOW)]
+    store.add(spark.createDataFrame(rows, "key string, payload string, fetched_at timestamp_ntz"))
+    found = store.live_keys(spark.createDataFrame([("a",), ("old",), ("b",), (None,)], "key string"), NOW)
+    assert [r.key for r in found.collect()] == ["a"]
+    assert "payload" not in found._jdf.queryExecution().executedPlan().toString()
+    copy = DocumentStore(new_folder(spark, "t-copy"))
+    copy.add_unexpired(spark, store, NOW)
+    assert sorted(r.payload for r in copy.documents(spark).collect()) == ["one", "two", "y"]
