@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlake import schemas
@@ -193,13 +193,14 @@ def match_rejects(match_docs: DataFrame) -> DataFrame:
 
 def judge_documents(match_docs: DataFrame) -> DataFrame:
     """Every response decoded once, written and read back: ``doc`` if it can become
-    participant rows, else the ``reason`` and the whole ``payload``."""
+    participant rows, else the ``reason`` and the whole ``payload``. ``place`` numbers the responses."""
     from ladderlake.sources.lake import materialize
 
     decoded = decode_matches(match_docs).withColumn("reason", reject_reason())
     usable = F.col("reason").isNull()
     judged = decoded.select(
-        "doc_id", "match_id", "status", "fetched_at", "reason", F.when(usable, F.col("doc")).alias("doc"), F.when(~usable, F.col("payload")).alias("payload")
+        "doc_id", "match_id", "status", "fetched_at", "reason", F.when(usable, F.col("doc")).alias("doc"), F.when(~usable, F.col("payload")).alias("payload"),
+        F.monotonically_increasing_id().alias("place"),
     )
     return materialize(match_docs.sparkSession, judged, "judged-documents")
 
@@ -231,7 +232,14 @@ def load_participants(match_docs: DataFrame, as_of: dt.datetime, rejects_table:
 
 def typed_rows(judged: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Type-checked participant rows of each match's newest usable document among ``judged``."""
-    newest = latest_per_key(judged.where("reason IS NULL"), ["match_id"], "fetched_at", [F.col("doc_id").asc_nulls_last()])
+    from ladderlake.sources.lake import materialize
+
+    # Ranked without the documents: those stay where they are if few are outdated.
+    usable = judged.where("reason IS NULL")
+    order = Window.partitionBy("match_id").orderBy(F.col("fetched_at").desc_nulls_last(), F.col("doc_id").asc_nulls_last(), "place")
+    ranked = usable.select("match_id", "fetched_at", "doc_id", "place").withColumn("rank", F.row_number().over(order))
+    outdated = materialize(judged.sparkSession, ranked.where("rank > 1").select("place"), "outdated-documents")
+    newest = usable.join(outdated, "place", "left_anti")
     return schemas.enforce_declared_types(flatten_participants(newest, ntz(as_of)), schemas.DECLARED_MATCH_TYPES)
 
 
@@ -250,7 +258,7 @@ def append_load(rows: DataFrame, raw_table: str, as_of: dt.datetime) -> DataFram
         return table.where(in_range(first, last + dt.timedelta(microseconds=1))) if first else table.limit(0)
 
     already = of_this_load().select(*schemas.MATCH_KEY)
-    append_by_hour_clustered(rows.join(already, schemas.MATCH_KEY, "left_anti"), raw_table)
+    append_by_hour_clustered(rows if already.isEmpty() else rows.join(already, schemas.MATCH_KEY, "left_anti"), raw_table)
     return of_this_load()
 
 
@@ -404,7 +412,7 @@ def run_match_load(
     the state of one uninterrupted run.
     """
     from ladderlake.functions.keys import match_key
-    from ladderlake.sources.lake import materialize, read_through
+    from ladderlake.sources.lake import materialize, read_through, with_ids
 
     spark = history_pages.sparkSession
     histories = assemble_histories(requested_pages(history_pages, window, page_size))
@@ -413,7 +421,8 @@ def run_match_load(
     complete = histories.where(F.col("complete"))
     match_ids = distinct_ids(complete)
     store_histories(histories, history_store, as_of)
-    docs = match_docs.join(match_ids, "match_id", "left_semi")
+    match_ids = materialize(spark, match_ids, "match-ids")
+    docs = with_ids(match_docs, match_ids, "match_id")
     if service is not None and match_store is not None:
         missing = match_ids.join(successful(docs).select("match_id"), "match_id", "left_anti")
         docs = docs.unionByName(as_responses(read_through(spark, missing, match_key("match_id"), match_store, service, as_of), as_of))
@@ -421,7 +430,7 @@ def run_match_load(
     absent = match_ids.join(judged.select("match_id"), "match_id", "left_anti").withColumn("reason", F.lit("no_document"))
     rejected = judged.where("reason IS NOT NULL").select(*REJECT_COLUMNS).unionByName(absent, allowMissingColumns=True)
     write_rejects(rejected, rejects_table, as_of, strict)
-    stored = append_load(typed_rows(judged, as_of), raw_table, as_of).join(match_ids, "match_id", "left_semi")
+    stored = with_ids(append_load(typed_rows(judged, as_of), raw_table, as_of), match_ids, "match_id")
     report = spark.range(1).select(
         complete.agg(F.coalesce(F.sum(F.size("match_ids")), F.lit(0))).scalar().cast("bigint").alias("history_ids"),
         complete.agg(F.count(F.lit(1))).scalar().alias("players_with_history"),

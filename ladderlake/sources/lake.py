@@ -113,6 +113,24 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_ids(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` is among ``ids``, a table with that column alone.
+
+    Which ids of ``rows`` are wanted is found without their other columns. The rows then
+    meet the shorter list, of the wanted ids or of the others, and stay where they are
+    if that can be broadcast.
+    """
+    spark = rows.sparkSession
+    present = rows.select(column).where(F.col(column).isNotNull()).distinct()
+    wanted = ids.select(column, F.lit(True).alias("wanted")).distinct()
+    marked = materialize(spark, present.join(wanted, column, "left").select(column, F.col("wanted").isNotNull().alias("wanted")), "marked-ids")
+    n_wanted, n_other = marked.agg(F.count_if("wanted"), F.count_if(~F.col("wanted"))).first()
+    if n_wanted <= n_other:
+        return rows.join(materialize(spark, marked.where("wanted").select(column), "wanted-ids"), column, "left_semi")
+    others = materialize(spark, marked.where("NOT wanted").select(column), "other-ids")
+    return rows.where(F.col(column).isNotNull()).join(others, column, "left_anti")
+
+
 def read_through(
     spark: SparkSession,
     wanted: DataFrame,

@@ -195,3 +195,23 @@ def test_folder_of_json_files(spark, tmp_path):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text, encoding="utf-8")
     assert {r.name: r.payload for r in read_json_folder(spark, str(tmp_path)).collect()} == texts
+
+
+def test_rows_with_wanted_ids(spark):
+    """As a semi join, whether more or fewer of the ids are wanted than not."""
+    from ladderlake.sources.lake import with_ids
+
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3), ("A", 4), ("c", 5)], "id string, n int")
+    for wanted in (["a"], ["a", "b", "c", "x"], [], [None, "a", "a"]):
+        ids = spark.createDataFrame([(i,) for i in wanted], "id string")
+        assert sorted(r.n for r in with_ids(rows, ids, "id").collect()) == sorted(r.n for r in rows.join(ids, "id", "left_semi").collect())
+
+
+def test_newest_documents_are_found_without_moving_documents(spark, sf_small):
+    from ladderlake.plans import ingest
+    from ladderlake.sources.folder import read_table
+
+    docs = read_table(spark, sf_small, "match_docs")
+    rows = ingest.typed_rows(ingest.judge_documents(docs.union(docs)), NOW)
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, rows.collect())) == sorted(map(str, ingest.participant_rows(docs, NOW).select(rows.columns).collect()))
