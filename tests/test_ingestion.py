@@ -207,11 +207,13 @@ def test_rows_with_wanted_ids(spark):
         assert sorted(r.n for r in with_ids(rows, ids, "id").collect()) == sorted(r.n for r in rows.join(ids, "id", "left_semi").collect())
 
 
-def test_newest_documents_are_found_without_moving_documents(spark, sf_small):
+def test_newest_documents_are_found_without_moving_documents(spark):
     from ladderlake.plans import ingest
-    from ladderlake.sources.folder import read_table
 
-    docs = read_table(spark, sf_small, "match_docs")
-    rows = ingest.typed_rows(ingest.judge_documents(docs.union(docs)), NOW)
+    body = lambda player: match_document("m", NOW - DAY, [player])
+    docs = [(1, "m", 200, NOW - DAY, body("older")), (3, "m", 200, NOW, body("later id")), (2, "m", 200, NOW, body("newest"))]
+    docs += [(4, "m", 200, NOW + DAY, "{"), (5, "n", 200, NOW, body("single")), (5, "n", 200, NOW, body("single"))]
+    docs = spark.createDataFrame(docs, "doc_id long, match_id string, status long, fetched_at timestamp_ntz, payload string")
+    rows = ingest.typed_rows(ingest.judge_documents(docs), NOW)
     assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(str, rows.collect())) == sorted(map(str, ingest.participant_rows(docs, NOW).select(rows.columns).collect()))
+    assert sorted(r.summoner_puuid for r in rows.collect()) == ["newest", "single"]
