@@ -95,6 +95,15 @@ def test_lines_with_a_changed_word_are_linked(spark):
     assert want.count() > 50 and classes(edited_lines(lines)) == classes(want)
 
 
+def test_unlike_lines_leave_little_on_disk(spark, tmp_path, monkeypatch):
+    """Word pairs that no other line has are not written; they would take more room than the lines themselves."""
+    monkeypatch.setattr("ladderlake.llm.saved.new_folder", lambda spark, name: str(tmp_path / f"{name}-{len(list(tmp_path.iterdir()))}"))
+    rng = random.Random(5)
+    lines = [" ".join(f"{rng.getrandbits(24):06x}" for _ in range(30)) for _ in range(4000)]
+    assert edited_lines(spark.createDataFrame(list(enumerate(lines)), "id long, line string")).count() == 0
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file()) < sum(map(len, lines)) / 2
+
+
 def test_line_repeats(spark):
     long = "a line that is long enough to count"
     docs = [(3, f"{long}\nother\n\n", 0), (1, f"first\n{long}!\nother", 0), (2, None, 0), (4, "", 0), (None, long, 0)]
