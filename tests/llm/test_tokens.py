@@ -3,9 +3,10 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from ladderlake.llm.tokens import read_tokens, write_tokens
+from ladderlake.llm.tokens import WordEncoder, read_tokens, write_tokens
 from ladderlake.sources.folder import read_table
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -49,3 +50,21 @@ def test_extra_columns(spark, tmp_path):
     with open(FILE, encoding="utf-8") as f:
         write_tokens(docs, f.read(), str(tmp_path / "t"), 2)
     assert read_tokens(spark, str(tmp_path / "t")).first().n_tokens == 3
+
+
+def test_new_words_are_encoded_few_at_a_time():
+    """What the tokenizer returns for a word is large, so a text of many new words must not be handed over at once."""
+    with open(FILE, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    tokenizer, sizes = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    text = " ".join(f"w{i:x}q" for i in range(9000))
+    ids, counts = encoder.encode(pa.array([text, None]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids and counts.tolist() == [len(ids), 0]
+    assert max(sizes) <= 2000
