@@ -6,7 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from ladderlake.llm.components import connected_components
-from ladderlake.llm.jaccard_join import similar_documents
+from ladderlake.llm.jaccard_join import _postings, _shared, similar_documents
 from ladderlake.sources.folder import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -91,3 +91,24 @@ def test_components_of_a_long_chain(spark):
     assert {r.component for r in connected_components(edges).collect()} == {0}
     assert connected_components(edges).count() == 200
     assert connected_components(edges.limit(0)).count() == 0
+
+
+def test_slices_return_few_rows_however_many_copies(spark):
+    """Made-up texts: the rows that slices of the shingle space return do not grow with the copies."""
+    def rows_returned(copies):
+        texts = [(i, " ".join(f"b{k}" if k != i % 90 else f"edit{i}" for k in range(90))) for i in range(copies)]
+        docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+        sent = docs.select("text").mapInArrow(_postings(8), "slice int, nodes array<long>, counts array<int>, values binary")
+        return sent.groupBy("slice").applyInArrow(_shared(8), "bucket int, nodes array<long>, counts array<int>").count()
+
+    assert rows_returned(400) <= 64 and rows_returned(1600) <= 64
+
+
+def test_linked_sets_show_among_their_least_shingles(spark):
+    """Made-up texts at the very threshold, of many lengths: the first comparison leaves out no set that links."""
+    rows = []
+    for n in range(1, 120):
+        shared = [f"s{n}_{k}" for k in range(n + 4)]
+        extra = [f"x{n}_{k}" for k in range(n // 3)]  # n shingles in common of n + n // 3
+        rows += [(2 * n, " ".join(shared)), (2 * n + 1, " ".join(shared + extra))]
+    check(spark, rows)
