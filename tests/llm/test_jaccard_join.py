@@ -6,7 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from ladderlake.llm.components import connected_components
-from ladderlake.llm.jaccard_join import _postings, _shared, similar_documents
+from ladderlake.llm.jaccard_join import _postings, _shared, _texts_of, similar_documents
 from ladderlake.sources.folder import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -112,3 +112,13 @@ def test_linked_sets_show_among_their_least_shingles(spark):
         extra = [f"x{n}_{k}" for k in range(n // 3)]  # n shingles in common of n + n // 3
         rows += [(2 * n, " ".join(shared)), (2 * n + 1, " ".join(shared + extra))]
     check(spark, rows)
+
+
+def test_only_likely_texts_are_shuffled(spark):
+    """Made-up texts: those of a few chosen rows are found, null ids and texts included, and the others told apart before the shuffle."""
+    docs = spark.createDataFrame([(i if i % 7 else None, f"text {i}" if i % 11 else None) for i in range(3000)], "doc_id long, text string")
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    classes = hashed.where("doc_id is null or doc_id < 50").select(F.struct("doc_id", "text_hash").alias("text_of"))
+    got = _texts_of(hashed, classes)
+    key = lambda r: (r.doc_id is None, r.doc_id or 0, r.text or "")
+    assert sorted(map(key, got.collect())) == sorted(map(key, docs.where("doc_id is null or doc_id < 50").collect()))
