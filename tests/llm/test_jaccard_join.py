@@ -6,7 +6,8 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from ladderlake.llm.components import connected_components
-from ladderlake.llm.jaccard_join import _postings, _shared, _texts_of, similar_documents
+from ladderlake.llm.jaccard_join import _maybe_texts_of, _postings, _shared, _texts_of, similar_documents
+from ladderlake.llm.saved import saved_by
 from ladderlake.sources.folder import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -122,3 +123,26 @@ def test_only_likely_texts_are_shuffled(spark):
     got = _texts_of(hashed, classes)
     key = lambda r: (r.doc_id is None, r.doc_id or 0, r.text or "")
     assert sorted(map(key, got.collect())) == sorted(map(key, docs.where("doc_id is null or doc_id < 50").collect()))
+
+
+def test_sets_are_joined_without_a_shuffle(spark):
+    """Rows saved in buckets of a column are joined on it where they lie, and the catalog keeps no table of them."""
+    sets = spark.range(500).select(F.col("id").alias("node"), F.array("id", "id").alias("shingles"))
+    kept = saved_by(sets.repartition("node"), "node", "sets")
+    pairs = spark.range(0, 500, 5).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    joined = pairs.join(kept.hint("merge").select(F.col("node").alias("b"), "shingles"), "b")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+    assert {(r.a, r.b, *r.shingles) for r in joined.collect()} == {(i, i + 1, i + 1, i + 1) for i in range(0, 500, 5)}
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("sets_")]
+
+
+def test_likely_texts_are_found_without_a_shuffle(spark):
+    """Made-up texts: all rows that classes take their texts from are among those that a bit map lets through, few others are."""
+    docs = spark.createDataFrame([(i if i % 7 else None, f"text {i}" if i % 11 else None) for i in range(3000)], "doc_id long, text string")
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    wanted = hashed.where("doc_id is null or doc_id < 50")
+    got = _maybe_texts_of(hashed, wanted.select(F.struct("doc_id", "text_hash").alias("text_of")))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(text_hash" not in plan
+    assert wanted.exceptAll(got.select(wanted.columns)).isEmpty() and got.count() < wanted.count() + 400
